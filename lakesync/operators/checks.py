@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from lakesync.functions.time import NEVER_LOADED, parse_stage_ts, STAGE_TS_PATTERN, ts_lit
 from lakesync.functions.types import DECIMAL_TEXT
 from lakesync.operators.history import committed_batches
-from lakesync.session import utc
+from lakesync.session import utc, work_dir
 from lakesync.sources.tables import read
 
 
@@ -144,8 +144,8 @@ def record_checks(stage: DataFrame, committed: DataFrame) -> DataFrame:
         F.when(F.col("AnnualRevenue").isNotNull() & ~F.col("AnnualRevenue").rlike(DECIMAL_TEXT), F.lit("revenue")),
         F.when(F.col("_committed").isNull(), F.lit("uncommitted")),
     )
-    return flagged.drop("_committed").withColumn(
-        "reasons", F.array_sort(F.filter(failures, lambda x: x.isNotNull())))
+    return flagged.withColumn(
+        "reasons", F.array_sort(F.filter(failures, lambda x: x.isNotNull()))).drop("_committed")
 
 
 # ---------------------------------------------------------------- reports over a data folder
@@ -188,11 +188,29 @@ def approx_distinct_ids_per_day_report(spark: SparkSession, root: str) -> DataFr
     return distinct_ids_per_day(read(spark, root, "contact_src"))
 
 
+def split_quarantine(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write passing rows and failing rows to separate outputs under ``path``.
+
+    The checks run once: the checked rows are written a single time, split into the folders
+    ``quarantined=false`` (passing) and ``quarantined=true`` (with reasons). Each side is read
+    back alone through partition pruning.
+    """
+    checked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite") \
+        .partitionBy("quarantined").parquet(path)
+    both = checked.sparkSession.read.schema(
+        checked.schema.add("quarantined", "boolean")).parquet(path)
+    passing = both.where(~F.col("quarantined")).drop("quarantined", "reasons")
+    bad = both.where(F.col("quarantined")).drop("quarantined")
+    return passing, bad
+
+
 def quarantine_bad_records_report(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     checked = record_checks(read(spark, root, "account_stage"),
                             committed_batches(read(spark, root, "ing_tbl_checkpoint"), "account"))
-    return checked.where(F.size("reasons") > 0).select("Id", "batch_id", "reasons")
+    out = work_dir(spark, "quarantine")
+    _, bad = split_quarantine(checked, out)
+    return bad.select("Id", "batch_id", "reasons")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -247,7 +265,7 @@ r AS (
     CASE WHEN ({_PARSE_LMD}) IS NULL THEN 'modified' END,
     CASE WHEN NOT coalesce(s.IsDeleted IN ('true', 'false'), false) THEN 'deleted' END,
     CASE WHEN s.AnnualRevenue IS NOT NULL AND NOT regexp_full_match(s.AnnualRevenue, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN 'revenue' END,
-    CASE WHEN c.batch_id IS NULL THEN 'uncommitted' END], x -> x IS NOT NULL)) AS reasons
+    CASE WHEN c.batch_id IS NULL THEN 'uncommitted' END], lambda x: x IS NOT NULL)) AS reasons
   FROM account_stage s LEFT JOIN c ON c.batch_id = s.batch_id
 )
 SELECT * FROM r WHERE len(reasons) > 0
