@@ -65,7 +65,7 @@ def write_batch(batch: DataFrame, path: str) -> int:
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stage table with its declared schema; a missing or empty folder gives no rows."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -137,7 +137,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"version={version:08d}"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)
