@@ -131,11 +131,12 @@ def mapping_rows(columns: DataFrame, object_name: str) -> list[tuple[str, str, s
     """One object's mapping as (source column, target column, declared type), in mapping order.
 
     The mapping is configuration of a few dozen rows per object, so it is collected to build
-    the projection of the load plan.
+    the projection of the load plan. A row without a target name writes under its source name.
     """
     rows = (
         columns.where(F.col("src_tbl_nm") == F.lit(object_name))
-        .select(_order_key().alias("k"), "src_tbl_col", "trg_tbl_col", "trg_col_type")
+        .select(_order_key().alias("k"), "src_tbl_col",
+                F.coalesce("trg_tbl_col", "src_tbl_col").alias("trg_tbl_col"), "trg_col_type")
         .orderBy("k")
         .collect()
     )

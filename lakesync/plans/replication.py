@@ -16,6 +16,8 @@ an orphan folder that readers ignore and the next run with the same id replaces.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -55,6 +57,8 @@ REPORT_SCHEMA = StructType([
     StructField("new_batch_id", LongType()),
 ])
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CommitResult:
@@ -174,6 +178,7 @@ def replicate(spark: SparkSession, root: str, sources: dict[str, DataFrame], run
             result = commit_batch(staged, target, log_path, plan.src_tbl_nm, run_ts, plan.next_batch_id,
                                   plan.checkpoint)
         except Exception:  # a failed object keeps its checkpoint; the run goes on with the others
+            log.exception("replication of %s failed; its checkpoint stays at %s", plan.src_tbl_nm, plan.checkpoint)
             report.append((plan.src_tbl_nm, mode, 0, "failed", plan.checkpoint, None))
             continue
         status = "loaded" if result.committed else "empty"
