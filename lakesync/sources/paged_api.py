@@ -53,22 +53,27 @@ def time_literal(ts: datetime) -> str:
     return as_utc(ts).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
 
 
-def slice_bounds(lower: datetime | None, upper: datetime, slices: int) -> list[tuple[datetime | None, datetime]]:
+def slice_bounds(lower: datetime | None, upper: datetime, slices: int,
+                 start: datetime | None = None) -> list[tuple[datetime | None, datetime]]:
     """Split ``(lower, upper]`` into ``slices`` half-open windows of equal length.
 
     Adjacent windows share a bound that only the earlier one includes, so every instant falls
-    into exactly one window. Without ``lower`` (a full load) there is one window, which also
-    takes rows whose incremental column is NULL.
+    into exactly one window. A full load (no ``lower``) is cut from ``start`` instead, and its
+    first window is open below so it also takes older rows and rows whose incremental column is
+    NULL; without ``start`` a full load is one window.
     """
     upper = as_utc(upper)
-    if lower is None:
+    if lower is None and start is None:
         return [(None, upper)]
-    lower = as_utc(lower)
-    if slices <= 1 or upper <= lower:
-        return [(lower, upper)]
-    step = (upper - lower) / slices
-    cuts = [lower + step * i for i in range(slices)] + [upper]
-    return list(zip(cuts[:-1], cuts[1:]))
+    first = as_utc(lower if lower is not None else start)
+    if slices <= 1 or upper <= first:
+        return [(None if lower is None else first, upper)]
+    step = (upper - first) / slices
+    cuts = [first + step * i for i in range(slices)] + [upper]
+    windows = list(zip(cuts[:-1], cuts[1:]))
+    if lower is None:
+        windows[0] = (None, windows[0][1])
+    return windows
 
 
 def slice_query(table: str, columns: list[str], incr_col: str | None,
@@ -137,6 +142,7 @@ class PagedQueryReader(DataSourceReader):
         self.incr_col = options.get("incr_col") or None
         self.lower = options.get("lower") or None
         self.upper = options.get("upper") or None
+        self.start = options.get("start") or None
         self.slices = int(options.get("slices", "1"))
         self.timeout = float(options.get("timeout", "60"))
         self.max_pages = int(options.get("max_pages", "1000000"))
@@ -146,7 +152,8 @@ class PagedQueryReader(DataSourceReader):
         if self.incr_col is None or self.upper is None:
             return [TimeSlice(0, None, None)]
         lower = datetime.fromisoformat(self.lower) if self.lower else None
-        bounds = slice_bounds(lower, datetime.fromisoformat(self.upper), self.slices)
+        start = datetime.fromisoformat(self.start) if self.start else None
+        bounds = slice_bounds(lower, datetime.fromisoformat(self.upper), self.slices, start)
         return [TimeSlice(i, lo.isoformat() if lo else None, hi.isoformat()) for i, (lo, hi) in enumerate(bounds)]
 
     def _get(self, url: str) -> tuple[int, str]:
@@ -191,8 +198,9 @@ class PagedQuerySource(DataSource):
 
 def scan_options(endpoint: str, token: str, table: str, columns: list[str], incr_col: str | None,
                  lower: datetime | None, upper: datetime | None, slices: int,
-                 timeout: float = 60, replay_dir: str | None = None) -> dict[str, str]:
-    """Reader options of one sliced scan."""
+                 timeout: float = 60, replay_dir: str | None = None,
+                 start: datetime | None = None) -> dict[str, str]:
+    """Reader options of one sliced scan; ``start`` is where a full load's slicing begins."""
     opts = {"endpoint": endpoint, "token": token, "table": table, "columns": ",".join(columns),
             "slices": str(slices), "timeout": str(timeout)}
     if incr_col:
@@ -203,6 +211,8 @@ def scan_options(endpoint: str, token: str, table: str, columns: list[str], incr
         opts["upper"] = as_utc(upper).isoformat()
     if replay_dir:
         opts["replay_dir"] = replay_dir
+    if start is not None:
+        opts["start"] = as_utc(start).isoformat()
     return opts
 
 
@@ -214,7 +224,8 @@ def scan_landings(spark: SparkSession, **scan) -> DataFrame:
 
 def scan_paged_api(spark: SparkSession, endpoint: str, token: str, table: str, columns: list[str],
                    incr_col: str | None = None, lower: datetime | None = None, upper: datetime | None = None,
-                   slices: int = 8, timeout: float = 60, replay_dir: str | None = None) -> DataFrame:
+                   slices: int = 8, timeout: float = 60, replay_dir: str | None = None,
+                   start: datetime | None = None) -> DataFrame:
     """Records of ``table`` changed in ``(lower, upper]``, one text column per requested field.
 
     The pages are fetched once and kept in the shared checkpoint folder; a scan with any page
@@ -222,7 +233,7 @@ def scan_paged_api(spark: SparkSession, endpoint: str, token: str, table: str, c
     """
     landings = cut_lineage(scan_landings(
         spark, endpoint=endpoint, token=token, table=table, columns=columns, incr_col=incr_col,
-        lower=lower, upper=upper, slices=slices, timeout=timeout, replay_dir=replay_dir))
+        lower=lower, upper=upper, slices=slices, timeout=timeout, replay_dir=replay_dir, start=start))
     problems = check_pages(landings).limit(5).collect()
     if problems:
         raise RuntimeError(f"scan of {table} has unusable pages: {[tuple(p) for p in problems]}")

@@ -38,10 +38,18 @@ def _records(n: int) -> list[dict]:
     return out
 
 
-def _serve(folder: str, records: list[dict], slices: int, page_size: int, fail_slice: int | None = None) -> None:
+def _serve(folder: str, records: list[dict], slices: int, page_size: int, fail_slice: int | None = None,
+           full: bool = False) -> None:
     """Record, per slice, a chain of pages holding that slice's records."""
-    for i, (lo, hi) in enumerate(slice_bounds(LOWER, UPPER, slices)):
-        mine = [r for r in records if lo < datetime.fromisoformat(r["LastModifiedDate"]) <= hi]
+    bounds = slice_bounds(None, UPPER, slices, start=LOWER) if full else slice_bounds(LOWER, UPPER, slices)
+    for i, (lo, hi) in enumerate(bounds):
+        def inside(r):
+            ts = r["LastModifiedDate"]
+            if ts is None:
+                return lo is None
+            ts = datetime.fromisoformat(ts)
+            return (lo is None or lo < ts) and ts <= hi
+        mine = [r for r in records if inside(r)]
         url = query_url(ENDPOINT, slice_query("Thing", COLUMNS, "LastModifiedDate", lo, hi))
         chunks = [mine[k:k + page_size] for k in range(0, len(mine), page_size)] or [[]]
         for n, chunk in enumerate(chunks):
@@ -61,6 +69,8 @@ def test_slices_tile_the_window():
     assert bounds[0][0] == LOWER and bounds[-1][1] == UPPER
     assert all(a[1] == b[0] for a, b in zip(bounds, bounds[1:]))
     assert slice_bounds(None, UPPER, 7) == [(None, UPPER)]
+    full = slice_bounds(None, UPPER, 3, start=LOWER)
+    assert full[0][0] is None and full[1][0] == full[0][1] and full[-1][1] == UPPER and len(full) == 3
 
 
 def test_query_parameter_is_encoded():
@@ -84,6 +94,16 @@ def test_scan_returns_every_record_once(spark, tmp_path, slices, page_size):
     assert got == expected
 
 
+def test_full_load_slices_from_start_keep_old_and_undated_rows(spark, tmp_path):
+    records = _records(60)
+    records[3]["LastModifiedDate"] = None
+    records[4]["LastModifiedDate"] = (LOWER - timedelta(days=300)).isoformat()
+    _serve(str(tmp_path), records, 5, 4, full=True)
+    df = scan_paged_api(spark, ENDPOINT, "made-up-token", "Thing", ["Id"], "LastModifiedDate",
+                        None, UPPER, slices=5, replay_dir=str(tmp_path), start=LOWER)
+    assert Counter(r["Id"] for r in df.collect()) == Counter(r["Id"] for r in records)
+
+
 def test_a_failed_page_refuses_the_scan(spark, tmp_path):
     _serve(str(tmp_path), _records(40), 4, 5, fail_slice=2)
     with pytest.raises(RuntimeError, match="unusable pages"):
