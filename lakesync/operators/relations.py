@@ -24,19 +24,16 @@ def account_status(accounts: DataFrame) -> DataFrame:
 def orphan_contacts(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Live contacts whose account is missing, unknown or deleted.
 
-    The distinct account ids of live contacts are classified first; only contacts of orphaned
-    account ids are joined back, so the hot account never meets a shuffle join.
+    Contacts are reduced to their latest versions once and joined to each account's latest
+    state by account id. A heavily shared account id makes that join skewed; adaptive execution
+    splits the oversized partition of the contact side, as the account side holds one row per id.
     """
     live = live_records(contacts, ["AccountId", "IsDeleted", "SystemModstamp"]).select("Id", "AccountId")
-    ids = live.where(F.col("AccountId").isNotNull()).select("AccountId").distinct()
-    status = account_status(accounts)
-    bad = ids.join(status, "AccountId", "left").select(
-        "AccountId",
-        F.when(F.col("account_live").isNull(), F.lit("unknown_account"))
-        .when(~F.col("account_live"), F.lit("deleted_account")).alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    no_account = live.where(F.col("AccountId").isNull()).select("Id", "AccountId", F.lit("no_account").alias("reason"))
-    return no_account.unionByName(live.join(bad, "AccountId", "inner").select("Id", "AccountId", "reason"))
+    j = live.join(account_status(accounts), "AccountId", "left")
+    reason = (F.when(F.col("AccountId").isNull(), F.lit("no_account"))
+              .when(F.col("account_live").isNull(), F.lit("unknown_account"))
+              .when(~F.col("account_live"), F.lit("deleted_account")))
+    return j.select("Id", "AccountId", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def account_contact_rollup(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
