@@ -171,3 +171,19 @@ def test_duplicate_emails_ignore_case_and_surrounding_space(spark):
 def test_follow_links_on_empty_input(spark, partitions):
     nodes = spark.createDataFrame([], "node string, link string").repartition(partitions)
     assert follow_links(nodes).count() == 0
+
+
+def test_master_records_follow_merge_chains(spark):
+    from lakesync.operators.graph import resolve_master_records
+
+    rows = [("a", True, "b", T0), ("b", True, "c", T0), ("c", False, None, T0),
+            ("x", True, "y", T0), ("y", True, None, T0),          # y was deleted without a survivor
+            ("p", True, "q", T0), ("q", True, "p", T0),           # a merge cycle
+            ("m", True, "gone", T0),                             # survivor never replicated
+            ("r", False, "c", T0), ("r", True, "c", T0 + timedelta(days=1))]  # only the latest version counts
+    df = spark.createDataFrame(rows, "Id string, IsDeleted boolean, MasterRecordId string, SystemModstamp timestamp")
+    got = {r["Id"]: (r["master_record_id"], r["survivor"], r["steps"], r["survivor_live"])
+           for r in resolve_master_records(df).collect()}
+    assert got == {"a": ("b", "c", 2, True), "b": ("c", "c", 1, True), "x": ("y", "y", 1, False),
+                   "p": ("q", None, None, False), "q": ("p", None, None, False), "m": ("gone", "gone", 1, False),
+                   "r": ("c", "c", 1, True)}
