@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.time import parse_stage_ts, ts_lit, unreadable
+from lakesync.operators.sequence import NEIGHBOUR, with_neighbour
 from lakesync.operators.control import current_checkpoint
 from lakesync.session import utc
 from lakesync.sources.tables import read
@@ -54,9 +55,9 @@ def deleted_ids(src: DataFrame, object_name: str) -> DataFrame:
 def history_intervals(src: DataFrame, columns: list[str]) -> DataFrame:
     """One validity interval [valid_from, valid_to) per distinct version; NULL valid_to is current."""
     versions = src.select(KEY, VERSION, *columns).dropDuplicates([KEY, VERSION])
-    nxt = F.lead(VERSION).over(Window.partitionBy(KEY).orderBy(VERSION))
-    return versions.select(
-        KEY, F.col(VERSION).alias("valid_from"), nxt.alias("valid_to"), *columns
+    nxt = with_neighbour(versions, KEY, VERSION, "next")
+    return nxt.select(
+        KEY, F.col(VERSION).alias("valid_from"), F.col(NEIGHBOUR)[VERSION].alias("valid_to"), *columns
     ).withColumn("is_current", F.col("valid_to").isNull()).select(
         KEY, "valid_from", "valid_to", "is_current", *columns)
 
@@ -71,14 +72,15 @@ def as_of(src: DataFrame, instant: datetime, columns: list[str]) -> DataFrame:
 def field_change_counts(src: DataFrame) -> DataFrame:
     """Per column, how many consecutive-version transitions change its value, and for how many records.
 
-    Two aggregation steps keep the work balanced: per record first, then overall.
+    Consecutive versions are paired by :func:`with_neighbour`, so a record with very many
+    versions is spread over many tasks; two aggregation steps follow, per record, then overall.
     """
     fields = [c for c in src.columns if c not in (KEY, VERSION)]
-    versions = src.dropDuplicates([KEY, VERSION])
-    w = Window.partitionBy(KEY).orderBy(VERSION)
-    flags = [F.lag(F.lit(1)).over(w).isNotNull().alias("_t")]
+    versions = with_neighbour(src.dropDuplicates([KEY, VERSION]), KEY, VERSION, "previous")
+    prev = F.col(NEIGHBOUR)
+    flags = [prev.isNotNull().alias("_t")]
     for i, c in enumerate(fields):
-        flags.append((~F.col(f"`{c}`").eqNullSafe(F.lag(F.col(f"`{c}`")).over(w))).alias(f"_c{i}"))
+        flags.append((~F.col(f"`{c}`").eqNullSafe(prev[c])).alias(f"_c{i}"))
     marked = versions.select(KEY, *flags).where(F.col("_t"))
     per_id = marked.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_t"),

@@ -187,3 +187,27 @@ def test_master_records_follow_merge_chains(spark):
     assert got == {"a": ("b", "c", 2, True), "b": ("c", "c", 1, True), "x": ("y", "y", 1, False),
                    "p": ("q", None, None, False), "q": ("p", None, None, False), "m": ("gone", "gone", 1, False),
                    "r": ("c", "c", 1, True)}
+
+
+@pytest.mark.parametrize("direction", ["previous", "next"])
+def test_neighbours_of_a_hot_key_cross_range_edges(spark, direction):
+    from lakesync.operators.sequence import NEIGHBOUR, with_neighbour
+
+    rng = random.Random(5)
+    # One key holds most rows, so its sequence is cut into many ranges.
+    rows = [("hot", T0 + timedelta(seconds=i), i) for i in range(2000)]
+    rows += [(f"k{j}", T0 + timedelta(seconds=rng.randint(0, 10**6)), j) for j in range(300)]
+    rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())
+    df = spark.createDataFrame(rows, "Id string, ts timestamp, v int")
+    got = {(r["Id"], r["ts"]): (r[NEIGHBOUR]["ts"] if r[NEIGHBOUR] else None)
+           for r in with_neighbour(df, "Id", "ts", direction, ranges=16).collect()}
+    by_key = defaultdict(list)
+    for k, t, _ in rows:
+        by_key[k].append(t)
+    expected = {}
+    for k, ts in by_key.items():
+        ts.sort()
+        for i, t in enumerate(ts):
+            j = i - 1 if direction == "previous" else i + 1
+            expected[(k, t.replace(tzinfo=None))] = ts[j].replace(tzinfo=None) if 0 <= j < len(ts) else None
+    assert got == expected
