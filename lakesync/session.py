@@ -65,6 +65,20 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and continue from that copy.
+
+    Later stages read the written files, so a lost executor costs only its running tasks. The
+    folder is removed when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lakesync-work/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
