@@ -179,17 +179,21 @@ def _visits(asking: DataFrame, tree, start: int, end: int, confidence: float, bl
             yield pd.DataFrame(
                 {
                     "query_id": part["query_id"].to_numpy()[row],
+                    "worst": part["worst"].to_numpy()[row],
                     "vector": list(vectors[row]),
                     "cell": cells[row, column],
                     "block": row % blocks,
                 }
             )
 
-    return asking.mapInPandas(choose, "query_id long, vector array<double>, cell int, block int")
+    return asking.mapInPandas(choose, "query_id long, worst double, vector array<double>, cell int, block int")
 
 
 def _search_cells(visits: DataFrame, placed: DataFrame, blocks: int, k: int) -> DataFrame:
-    """Exact inner products of queries with all vectors of the cells they visit; the ``k`` best per cell."""
+    """Exact inner products of queries with all vectors of the cells they visit.
+
+    Of each cell, the ``k`` best come back, without those below the worst that the query already has.
+    """
 
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -203,15 +207,13 @@ def _search_cells(visits: DataFrame, placed: DataFrame, blocks: int, k: int) ->
                 n = min(k, len(ids))
                 top = np.argpartition(-products, n - 1, axis=1)[:, :n]
                 scores = np.einsum("qd,qnd->qn", ask, data[top])
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "query_id": np.repeat(part["query_id"].to_numpy(), n),
-                            "group_id": ids[top].ravel(),
-                            "score": scores.ravel(),
-                        }
-                    )
-                )
+                row, column = np.nonzero(scores >= part["worst"].to_numpy()[:, None])
+                found = {
+                    "query_id": part["query_id"].to_numpy()[row],
+                    "group_id": ids[top[row, column]],
+                    "score": scores[row, column],
+                }
+                out.append(pd.DataFrame(found))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "group_id": [], "score": []})
 
     data = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
