@@ -1 +1,10 @@
-"""Preparation of text corpora for model training: cleaning, deduplication, mixing and packing."""
+"""Preparation of text corpora for model training: cleaning, deduplication, mixing and packing.
+
+Code of this package travels to the executors inside the jobs, which need no copy of it installed.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm.common import read_table
@@ -65,17 +65,18 @@ def _bucket(depth: int) -> Column:
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each group of equal texts, with all its columns.
 
-    Rows that repeat the id and the text of the kept document are dropped as well.
+    Of rows that repeat the id and the text of the kept document, one stays.
     """
-    groups = exact_duplicates(docs, id_col, text_col)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(id_col).alias("row_id"),
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("row_sha256"),
-    )
-    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_sha256") == F.col("text_sha256"))
-    return rows.join(kept.hint("merge"), same, "left_semi").select("row.*")
+
+    def named(doc_id: str, digest: Column) -> Column:
+        return F.concat_ws(":", digest, F.col(doc_id).cast("string")).alias("name")
+
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    rows = docs.select(F.struct("*").alias("row"), named(id_col, digest))
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(named("doc_id", F.col("text_sha256")))
+    # Joined and numbered by the same name, so texts move once.
+    nth = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    return rows.join(kept.hint("merge"), "name", "left_semi").withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def exact_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,49 +13,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.common import held_out, read_table
+from lakesync.session import staged
 
 # A word is a run of letters.
 _LETTERS = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 200_000
 UNDETERMINED = "und"
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: of words, and of character n-grams by length."""
+    """Log frequencies per language: of words, and of character n-grams for words it doesn't know.
+
+    ``words`` and ``grams`` give the row in their score table, which has a column per language.
+    The last row of ``gram_scores`` stands for characters never seen.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
     longest: int
-    floor: np.ndarray
-    cache: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def _unseen(self, word: str) -> np.ndarray:
-        """Mean score of the word's n-grams; each place uses the longest n-gram known from there on."""
-        text, total = f"^{word}$", self.floor * 0
+    def _back_off(self, word: str) -> list[int]:
+        """For each place of an unknown word, the longest known n-gram from there on."""
+        text, rows = f"^{word}$", []
         for i in range(len(text) - 1):
-            for n in range(min(self.longest, len(text) - i), 0, -1):
-                if (known := self.grams.get(text[i : i + n])) is not None:
-                    total = total + known
+            for n in range(self.longest, 0, -1):
+                if (row := self.grams.get(text[i : i + n])) is not None:
                     break
-            else:
-                total = total + self.floor
-        return total / (len(text) - 1)
+            rows.append(-1 if row is None else row)
+        return rows
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its probability among the known ones."""
         words = Counter(_LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache.clear()
-        rows = []
-        for word in words:
-            if (row := self.words.get(word)) is None and (row := self.cache.get(word)) is None:
-                row = self.cache[word] = self._unseen(word)
-            rows.append(row)
-        scores = np.fromiter(words.values(), float, len(words)) @ np.array(rows)
+        known, known_counts, rows, shares = [], [], [], []
+        for word, count in words.items():
+            if (row := self.words.get(word)) is not None:
+                known.append(row)
+                known_counts.append(count)
+            else:  # such a word counts with the mean score of its n-grams
+                found = self._back_off(word)
+                rows += found
+                shares += [count / len(found)] * len(found)
+        scores = np.zeros(len(self.languages))
+        if known:
+            scores += np.array(known_counts) @ self.word_scores[known]
+        if rows:
+            scores += np.array(shares) @ self.gram_scores[rows]
         odds = np.exp(scores - scores.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -73,8 +80,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from about ``fit_documents`` labelled documents per language, chosen by a hash of the id.
 
-    Words seen fewer than ``min_count`` times are left to the n-grams. Counting runs on the
-    cluster; the counts that come back are bounded by the size of the sample.
+    Words and n-grams seen fewer than ``min_count`` times in a language are left out; shorter
+    n-grams stand in for them. Counting runs on the cluster, and what comes back is bounded by the
+    size of the sample.
     """
     labelled = docs.select(
         F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
@@ -85,41 +93,43 @@ def train_language_model(
     for row in share:
         picked = picked | ((F.col("lang") == row["lang"]) & (chance < row["share"]))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counts = labelled.where(picked).select("lang", words.alias("word")).groupBy("lang", "word").count()
-    return build_language_model(counts.toPandas(), min_count, longest_gram)
-
-
-def build_language_model(counts: pd.DataFrame, min_count: int, longest_gram: int) -> LanguageModel:
-    """Turn word counts per language (``lang, word, count``) into smoothed log frequencies."""
-    languages = sorted(counts["lang"].unique())
-    place = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, count in counts.itertuples(index=False):
-        words[word][place[lang]] += count
-        text = f"^{word}$"
-        for n in range(1, longest_gram + 1):
-            for i in range(len(text) - n + 1):
-                grams[text[i : i + n]][place[lang]] += count
-    totals = sum(words.values(), np.zeros(len(languages))) + 1
-    known = {w: np.log((c + 0.5) / totals) for w, c in words.items() if c.sum() >= min_count}
-    return LanguageModel(
-        languages,
-        known,
-        {g: np.log((c + 0.5) / totals) for g, c in grams.items() if c.sum() >= min_count},
-        longest_gram,
-        np.full(len(languages), math.log(0.5)) - np.log(totals),
+    counts = staged(labelled.where(picked).select("lang", words.alias("term")).groupBy("lang", "term").count(), "words")
+    grams = F.expr(
+        f"""explode(flatten(transform(sequence(1, least({longest_gram}, length(word))),
+            n -> transform(sequence(1, length(word) - n + 1), i -> substring(word, i, n)))))"""
     )
+    bounded = counts.select("lang", "count", F.concat(F.lit("^"), "term", F.lit("$")).alias("word"))
+    gram_counts = bounded.select("lang", "count", grams.alias("term")).groupBy("lang", "term").agg(F.sum("count").alias("count"))
+    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("count").alias("total")).collect()}
+    often = F.col("count") >= min_count
+    return build_language_model(totals, counts.where(often).toPandas(), gram_counts.where(often).toPandas(), longest_gram)
+
+
+def build_language_model(
+    totals: dict[str, int], words: pd.DataFrame, grams: pd.DataFrame, longest_gram: int
+) -> LanguageModel:
+    """Turn counts per language (``lang, term, count``) and numbers of words into smoothed log frequencies."""
+    languages = sorted(totals)
+    size = np.array([totals[lang] for lang in languages], dtype=float) + 1
+
+    def scores(counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
+        terms, places = pd.factorize(counts["term"], sort=True)[::-1]
+        table = np.full((len(terms) + 1, len(languages)), 0.5)
+        np.add.at(table, (places, pd.Categorical(counts["lang"], languages).codes), counts["count"].to_numpy(float))
+        return {term: i for i, term in enumerate(terms)}, np.log(table / size)
+
+    return LanguageModel(languages, *scores(words), *scores(grams), longest_gram)
 
 
 def detect_language(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
     """Struct ``lang_pred, score`` of a whole text; ``und`` with score 0 if it is null or has no letter."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, score double")
     def detect(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        local = LanguageModel(**shared.value)
         for part in texts:
-            yield pd.DataFrame([shared.value.predict(t) for t in part], columns=["lang_pred", "score"])
+            yield pd.DataFrame([local.predict(t) for t in part], columns=["lang_pred", "score"])
 
     return detect(text)
 

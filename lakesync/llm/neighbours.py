@@ -134,11 +134,12 @@ def nearest_neighbours(
     depth = max(0, math.ceil(math.log2(count / cell_rows)))
     depth = min(depth, max(0, len(sample).bit_length() - 1))
     points = np.stack(sample["vector"]) if len(sample) else np.zeros((0, common["n"]))
-    tree = spark.sparkContext.broadcast(fit_tree(points, longest, depth))
+    tree = spark.sparkContext.broadcast(vars(fit_tree(points, longest, depth)))
 
     @F.pandas_udf("int")
     def cell_of(part: pd.Series) -> pd.Series:
-        return pd.Series(tree.value.cell(tree.value.project(np.stack(part), queries=False)))
+        local = ProjectedTree(**tree.value)
+        return pd.Series(local.cell(local.project(np.stack(part), queries=False)))
 
     placed = staged(groups.select("group_id", "vector", cell_of("vector").alias("cell")), "cells")
     asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
@@ -165,16 +166,17 @@ def _visits(asking: DataFrame, tree, start: int, end: int, confidence: float, bl
     """Queries with the cells they visit next: those from ``start`` to ``end`` by distance that the test keeps."""
 
     def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        local = ProjectedTree(**tree.value)
         for part in parts:
             if part.empty:
                 continue
             vectors = np.stack(part["vector"])
-            distances = tree.value.distances(tree.value.project(vectors, queries=True))
+            distances = local.distances(local.project(vectors, queries=True))
             cells = np.argsort(distances, axis=1, kind="stable")[:, start:end]
             near = np.take_along_axis(distances, cells, axis=1)
             # Squared distance to the worst vector kept, after scaling the query to full length.
-            scale = tree.value.length / np.linalg.norm(vectors, axis=1)
-            bound = np.maximum(2 * tree.value.length**2 - 2 * scale * part["worst"].to_numpy(), 1e-12)[:, None]
+            scale = local.length / np.linalg.norm(vectors, axis=1)
+            bound = np.maximum(2 * local.length**2 - 2 * scale * part["worst"].to_numpy(), 1e-12)[:, None]
             row, column = np.nonzero(chi_square(near / bound) < confidence)
             yield pd.DataFrame(
                 {

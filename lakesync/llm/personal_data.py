@@ -170,7 +170,8 @@ def train_field(docs: list[Mentions], steps: int = 300, decay: float = 1e-3) ->
     """Fit the field by pseudo-likelihood: each mention's label given its features and neighbours.
 
     Weights are drawn to zero, but those between mentions of equal content to agreement: texts
-    that repeat a number are rare, and without them there is nothing to learn this from.
+    that repeat a number are rare, and without them there is nothing to learn this from. A mention
+    no pattern found, but with the content of one that a pattern did find, is no example.
     """
     n = len(KINDS) + 1
     field = MentionField(np.zeros((_FEATURES, n)), np.zeros((n, n)), 2.0 * np.eye(n))
@@ -189,11 +190,13 @@ def train_field(docs: list[Mentions], steps: int = 300, decay: float = 1e-3) ->
         np.add.at(around, pairs[:, 0], truth[pairs[:, 1]])
         np.add.at(around, pairs[:, 1], truth[pairs[:, 0]])
         near.append(around)
+    unclear = (labels == _OTHER) & (near[1][:, :_OTHER].sum(axis=1) > 0)
     speed = [np.full_like(w, 1e-8) for w in (field.unary, field.following, field.alike)]
     for _ in range(steps):
         scores = near[0] @ field.following + near[1] @ field.alike
         np.add.at(scores, owner, field.unary[feature])
         off = truth - np.exp(scores - np.logaddexp.reduce(scores, axis=1)[:, None])
+        off[unclear] = 0
         slope = np.zeros_like(field.unary)
         np.add.at(slope, feature, off[owner])
         pulls = [slope, *(a.T @ off for a in near)]
@@ -223,7 +226,7 @@ def learn_field(docs: DataFrame, id_col: str, text_col: str, fit_documents: int
     return train_field([read_mentions(t, pattern_spans(t)) for t in sorted(rows) if t])
 
 
-def find_spans(text: str, field: MentionField, certainty: float = 0.9) -> tuple[list[Span], list[Span]]:
+def find_spans(text: str, field: MentionField, certainty: float = 0.7) -> tuple[list[Span], list[Span]]:
     """Spans by pattern, and all spans with those that the field adds."""
     if not _TRACE.search(text):
         return [], []
@@ -240,12 +243,13 @@ def find_spans(text: str, field: MentionField, certainty: float = 0.9) -> tuple[
 
 def find_personal_data(text: Column, spark: SparkSession, field: MentionField) -> Column:
     """Struct ``base, spans`` of a whole text: spans as ``kind:start:end`` in code points, end exclusive."""
-    shared = spark.sparkContext.broadcast(field)
+    shared = spark.sparkContext.broadcast(vars(field))
 
     @F.pandas_udf("base array<string>, spans array<string>")
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        local = MentionField(**shared.value)
         for part in texts:
-            found = [find_spans(t or "", shared.value) for t in part]
+            found = [find_spans(t or "", local) for t in part]
             shown = [[[f"{k}:{a}:{b}" for k, a, b in spans] for spans in both] for both in found]
             yield pd.DataFrame(shown, columns=["base", "spans"])
 

@@ -129,14 +129,14 @@ def quality_score(text: Column, spark: SparkSession, space: LabelledSpace | None
     """Score from 0 to 1 of a whole text, null counting as empty; 0.5 if nothing could be learned."""
     if space is None:
         return F.lit(0.5)
-    shared = spark.sparkContext.broadcast(space)
+    shared = spark.sparkContext.broadcast(vars(space))
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        terms = Terms()
+        terms, local = Terms(), LabelledSpace(**shared.value)
         for part in texts:
             blocks = [part.iloc[i : i + _BLOCK] for i in range(0, len(part), _BLOCK)]
-            votes = [shared.value.vote(np.stack([terms.vector(t) for t in block])) for block in blocks]
+            votes = [local.vote(np.stack([terms.vector(t) for t in block])) for block in blocks]
             yield pd.Series(np.concatenate(votes) if votes else [], dtype=float)
 
     return score(text)

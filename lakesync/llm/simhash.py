@@ -59,8 +59,8 @@ def similar_codes(codes: DataFrame, max_bits: int, blocks: int | None = None, le
     homes = codes.select("code", F.explode(F.array(*(_path(b, m, levels) for b, m in enumerate(masks)))).alias("leaf"))
     visits = homes
     for level in range(levels if radius else 0):
-        shifts = F.array(*(F.lit(d << (7 * level)).cast("long") for d in range(-radius, radius + 1)))
-        visits = visits.select("code", (F.col("leaf") + F.explode(shifts)).alias("leaf"))
+        branches = F.array(*(F.col("leaf") + (d << (7 * level)) for d in range(-radius, radius + 1)))
+        visits = visits.select("code", F.explode(branches).alias("leaf"))
     near = F.bit_count(F.col("x.code").bitwiseXOR(F.col("y.code"))) <= max_bits
     pairs = visits.alias("x").join(
         homes.alias("y"), (F.col("x.leaf") == F.col("y.leaf")) & (F.col("x.code") < F.col("y.code")) & near

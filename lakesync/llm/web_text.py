@@ -52,9 +52,10 @@ _MAIN = ("article", "main")
 
 @dataclass
 class Slot:
-    """A block of text on a page: the path of elements around it, its text, and its characters in links."""
+    """A block of text on a page: the elements around it by key and by number, its text, its characters in links."""
 
     path: tuple[str, ...]
+    elements: tuple[int, ...]
     text: str
     linked: int
 
@@ -63,14 +64,15 @@ def read_slots(page: str | None) -> list[Slot]:
     """Cut a page into blocks of text. White space in a block becomes one space; empty blocks go."""
     page = page or ""
     slots: list[Slot] = []
-    open_tags: list[tuple[str, str]] = []  # tag, and its key in the path
+    open_tags: list[tuple[str, str, int]] = []  # tag, its key in the path, and where it starts
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            slots.append(Slot(tuple(k for _, k in open_tags), text, min(linked, len(text))))
+            path, elements = tuple(k for _, k, _ in open_tags), tuple(n for _, _, n in open_tags)
+            slots.append(Slot(path, elements, text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -101,7 +103,7 @@ def read_slots(page: str | None) -> list[Slot]:
         elif tag not in _EMPTY:
             while open_tags and open_tags[-1][0] in _CLOSES[tag]:
                 open_tags.pop()
-            open_tags.append((tag, _key(tag, m["attributes"])))
+            open_tags.append((tag, _key(tag, m["attributes"]), m.start()))
     add(page[at:])
     close_block()
     return slots
@@ -181,12 +183,17 @@ def fold(parts: list[Part]) -> list[Part]:
 def page_wrapper(slots: list[Slot]) -> list[Part]:
     """The wrapper of a single page: its blocks in the elements around them, repetitions folded."""
     root = Part("")
+    around: list[tuple[int, Part]] = []
     for slot in slots:
-        at = root
-        for key in slot.path:
-            if not at.parts or at.parts[-1].key != key:
-                at.parts.append(Part(key))
-            at = at.parts[-1]
+        shared = 0
+        while shared < min(len(around), len(slot.elements)) and around[shared][0] == slot.elements[shared]:
+            shared += 1
+        del around[shared:]
+        for key, element in zip(slot.path[shared:], slot.elements[shared:]):
+            part = Part(key)
+            (around[-1][1] if around else root).parts.append(part)
+            around.append((element, part))
+        at = around[-1][1] if around else root
         at.parts.append(Part("#", text=slot.text if len(slot.text) <= 200 else None, size=len(slot.text), linked=slot.linked))
 
     def settle(part: Part) -> Part:
