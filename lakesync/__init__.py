@@ -6,3 +6,10 @@ Operators are plain DataFrame-to-DataFrame functions; jobs in ``lakesync.plans``
 """
 
 __all__ = ["session", "functions", "operators", "sources", "sinks", "plans", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code of this library travels to the executors inside the jobs, which need no copy of it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

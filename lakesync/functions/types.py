@@ -32,6 +32,11 @@ def spark_type(declared: str | None) -> str:
     return _SIMPLE.get(key, declared.strip().lower())
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space: spaces, tabs and line ends."""
+    return F.btrim(text, F.lit(" \t\n\r\x0b\x0c"))
+
+
 def text_to_type(text: Column, type_name: str) -> Column:
     """Convert stage text to a Spark type; NULL where it does not convert or overflows.
 
@@ -39,7 +44,7 @@ def text_to_type(text: Column, type_name: str) -> Column:
     case. Decimals accept decimal and scientific text and round half up. Integers accept whole
     numbers only.
     """
-    t = F.trim(text)
+    t = trimmed(text)
     if type_name == "string":
         return text
     if type_name == "boolean":
@@ -53,8 +58,3 @@ def text_to_type(text: Column, type_name: str) -> Column:
     if type_name in ("double", "float"):
         return F.when(numeric, t.try_cast(type_name))
     return t.try_cast(type_name)
-
-
-def value_to_type(c: Column, type_name: str) -> Column:
-    """Convert a typed source value to a declared type, NULL where it does not convert."""
-    return c.try_cast(type_name)

@@ -137,7 +137,7 @@ def record_checks(stage: DataFrame, committed: DataFrame) -> DataFrame:
     """Stage rows with the sorted names of the validity checks they fail (empty when none)."""
     flagged = stage.join(committed.select("batch_id", F.lit(True).alias("_committed")), "batch_id", "left")
     failures = F.array(
-        F.when(~F.coalesce(F.col("Id").rlike(r"^[A-Za-z0-9]{18}$"), F.lit(False)), F.lit("id")),
+        F.when(~F.coalesce(F.col("Id").rlike(r"\A[A-Za-z0-9]{18}\z"), F.lit(False)), F.lit("id")),
         F.when(~F.coalesce(F.col("LastModifiedDate").rlike(STAGE_TS_PATTERN)
                            & parse_stage_ts(F.col("LastModifiedDate")).isNotNull(), F.lit(False)), F.lit("modified")),
         F.when(~F.coalesce(F.col("IsDeleted").isin("true", "false"), F.lit(False)), F.lit("deleted")),

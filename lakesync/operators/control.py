@@ -22,7 +22,7 @@ CONTROL_DEFAULTS = {
     "ing_tbl_checkpoint": {"last_fetch_ts": datetime(1, 1, 1, tzinfo=timezone.utc)},
 }
 
-SAFE_IDENTIFIER = r"^[A-Za-z0-9_]{1,255}$"
+SAFE_IDENTIFIER = r"\A[A-Za-z0-9_]{1,255}\z"
 
 
 # ---------------------------------------------------------------- registry
@@ -120,6 +120,16 @@ def derive_stage_schema(columns: DataFrame) -> DataFrame:
     )
 
 
+def mapping_null_targets(columns: DataFrame, tables: DataFrame) -> DataFrame:
+    """Mapping rows whose target column is NULL, with the enabled flag of their object.
+
+    A run would write such a column under its source name.
+    """
+    flags = tables.select("src_tbl_nm", "isenabled")
+    unnamed = columns.where(F.col("trg_tbl_col").isNull()).select("src_tbl_nm", "src_tbl_col", "trg_tbl_nm")
+    return unnamed.join(flags, "src_tbl_nm", "left")
+
+
 def find_unmapped(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Enabled objects with no mapping row (names match exactly)."""
     return filter_enabled(tables).join(
@@ -271,6 +281,10 @@ def join_load_config_report(spark: SparkSession, root: str) -> DataFrame:
                             read(spark, root, "ing_tbl_checkpoint"))
 
 
+def mapping_null_targets_report(spark: SparkSession, root: str) -> DataFrame:
+    return mapping_null_targets(read(spark, root, "ing_tbl_columns"), read(spark, root, "ing_tbl_list"))
+
+
 def find_unmapped_report(spark: SparkSession, root: str) -> DataFrame:
     return find_unmapped(read(spark, root, "ing_tbl_list"), read(spark, root, "ing_tbl_columns"))
 
@@ -322,6 +336,12 @@ cur AS (
 
 FILTER_ENABLED_SQL = "SELECT * FROM ing_tbl_list WHERE isenabled"
 
+MAPPING_NULL_TARGETS_SQL = """
+SELECT c.src_tbl_nm, c.src_tbl_col, c.trg_tbl_nm, t.isenabled
+FROM ing_tbl_columns c LEFT JOIN ing_tbl_list t ON t.src_tbl_nm = c.src_tbl_nm
+WHERE c.trg_tbl_col IS NULL
+"""
+
 FIND_UNMAPPED_SQL = """
 SELECT src_tbl_nm FROM ing_tbl_list t WHERE isenabled
 AND NOT EXISTS (SELECT 1 FROM ing_tbl_columns c WHERE c.src_tbl_nm = t.src_tbl_nm)

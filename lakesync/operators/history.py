@@ -171,12 +171,15 @@ def stage_current(stage: DataFrame) -> DataFrame:
 def merge_batch_into_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Apply a batch of latest versions to a current table: batch rows win, deleted ones are removed.
 
-    ``current`` has (Id, last_modified, deleted text), ``batch`` (Id, last_modified, IsDeleted).
+    ``current`` has (Id, last_modified, IsDeleted as text), ``batch`` the same with a boolean flag.
+    The result has the columns of ``current`` and the origin of each row, so the next batch can be
+    merged into it.
     """
     kept = current.join(batch.select(KEY), KEY, "left_anti").where(
         F.col("IsDeleted").isNull() | (F.col("IsDeleted") != "true")).select(
-        KEY, "last_modified", F.lit("stage").alias("origin"))
-    new = batch.where(~F.col("IsDeleted")).select(KEY, "last_modified", F.lit("batch").alias("origin"))
+        KEY, "last_modified", "IsDeleted", F.lit("stage").alias("origin"))
+    new = batch.where(~F.col("IsDeleted")).select(
+        KEY, "last_modified", F.lit("false").alias("IsDeleted"), F.lit("batch").alias("origin"))
     return kept.unionByName(new)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators.history import latest_versions, live_records
+from lakesync.session import staged
 from lakesync.sources.tables import read
 
 
@@ -26,10 +27,11 @@ def orphan_contacts(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Contacts are reduced to their latest versions once and joined to each account's latest
     state by account id. A heavily shared account id makes that join skewed; adaptive execution
-    splits the oversized partition of the contact side, as the account side holds one row per id.
+    splits the oversized partition of the contact side. It can do so because the account states
+    are written first: an aggregate just below the join would need its partitions whole.
     """
     live = live_records(contacts, ["AccountId", "IsDeleted", "SystemModstamp"]).select("Id", "AccountId")
-    j = live.join(account_status(accounts), "AccountId", "left")
+    j = live.join(staged(account_status(accounts), "account-status"), "AccountId", "left")
     reason = (F.when(F.col("AccountId").isNull(), F.lit("no_account"))
               .when(F.col("account_live").isNull(), F.lit("unknown_account"))
               .when(~F.col("account_live"), F.lit("deleted_account")))

@@ -6,6 +6,7 @@ shuffle and compiles into the scan's whole-stage code.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.text import nested_to_json, to_text
 from lakesync.functions.time import ntz_lit, ts_lit
-from lakesync.functions.types import is_text_type, spark_type, text_to_type
+from lakesync.functions.types import is_text_type, spark_type, text_to_type, trimmed
 from lakesync.operators.control import mapping_rows
 from lakesync.session import utc
 from lakesync.sources.tables import read
 
+log = logging.getLogger(__name__)
+
 Mapping = list[tuple[str, str, "str | None"]]
 
 
@@ -121,7 +124,7 @@ def cast_failures(stage: DataFrame, mapping: Mapping) -> DataFrame:
     aggs = []
     for src, trg, declared in typed:
         v = F.col(f"`{src}`")
-        bad = (F.trim(v) != "") & text_to_type(v, spark_type(declared)).isNull()
+        bad = (trimmed(v) != "") & text_to_type(v, spark_type(declared)).isNull()
         aggs.append(F.count_if(bad).alias(trg))
     wide = stage.agg(*aggs)
     pairs = ", ".join(f"'{t}', `{t}`" for _, t, _ in typed)
@@ -194,9 +197,10 @@ def stamp_load_ts_report(spark: SparkSession, root: str, run_ts: datetime = RUN_
 def cast_declared_report(spark: SparkSession, root: str) -> DataFrame:
     stage = read(spark, root, "account_stage")
     mapping = mapping_rows(read(spark, root, "ing_tbl_columns"), "account")
-    typed, names = cast_declared(stage.select("Id", "batch_id", *[s for s, _, d in mapping
-                                                                  if not is_text_type(d) and s in stage.columns]),
-                                 mapping)
+    stage = stage.select("Id", "batch_id", *[s for s, _, d in mapping if not is_text_type(d) and s in stage.columns])
+    typed, names = cast_declared(stage, mapping)
+    for row in cast_failures(stage, mapping).collect():  # one row per converted column
+        log.info("%s: %d values did not convert", row["column_name"], row["failed"])
     return typed.select("Id", "batch_id", *names)
 
 

@@ -8,21 +8,22 @@ first, which is what a run would fetch, so it can be reviewed before any call is
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakesync.functions.time import NEVER_LOADED, as_utc
+from lakesync.functions.time import NEVER_LOADED
 from lakesync.operators.control import join_load_config
+from lakesync.plans.replication import from_micros
 from lakesync.sources.paged_api import query_url, slice_bounds, slice_query
-from lakesync.sources.tables import read
 
 PLAN_SCHEMA = ("object_name STRING, mode STRING, slice_no INT, slice_lower TIMESTAMP, slice_upper TIMESTAMP, "
                "query STRING, request_url STRING, problem STRING")
 
 
 def paged_scan_requests(tables: DataFrame, columns: DataFrame, checkpoints: DataFrame, endpoint: str,
-                        run_ts: datetime, slices: int = 8) -> DataFrame:
+                        run_ts: datetime, slices: int = 8, start: datetime | None = None) -> DataFrame:
     """One row per enabled object and time slice: the window, the query text and the first request.
 
     An object whose configuration cannot be turned into a query (no mapped field, an unsafe
@@ -31,15 +32,17 @@ def paged_scan_requests(tables: DataFrame, columns: DataFrame, checkpoints: Data
     """
     spark = tables.sparkSession
     rows = []
-    for cfg in sorted(join_load_config(tables, columns, checkpoints).collect(), key=lambda r: r["src_tbl_nm"]):
-        name, incr_col, checkpoint = cfg["src_tbl_nm"], cfg["incr_col"], cfg["checkpoint"]
-        full = incr_col is None or checkpoint is None or as_utc(checkpoint) <= NEVER_LOADED
+    # Instants travel as microseconds: collected timestamps would depend on the local time zone.
+    config = join_load_config(tables, columns, checkpoints).withColumn("checkpoint", F.unix_micros("checkpoint"))
+    for cfg in sorted(config.collect(), key=lambda r: r["src_tbl_nm"]):
+        name, incr_col, checkpoint = cfg["src_tbl_nm"], cfg["incr_col"], from_micros(cfg["checkpoint"])
+        full = incr_col is None or checkpoint is None or checkpoint <= NEVER_LOADED
         mode = "full" if full else "incremental"
         fields = list(cfg["source_columns"] or [])
         if not fields:
             rows.append((name, mode, None, None, None, None, None, "no mapped field"))
             continue
-        windows = slice_bounds(None if full else checkpoint, run_ts, slices) if incr_col else [(None, None)]
+        windows = slice_bounds(None if full else checkpoint, run_ts, slices, start) if incr_col else [(None, None)]
         try:
             for i, (lo, hi) in enumerate(windows):
                 query = slice_query(name, fields, incr_col, lo, hi)
@@ -47,9 +50,3 @@ def paged_scan_requests(tables: DataFrame, columns: DataFrame, checkpoints: Data
         except ValueError as err:
             rows.append((name, mode, None, None, None, None, None, str(err)))
     return spark.createDataFrame(rows, PLAN_SCHEMA)
-
-
-def scan_paged_api_report(spark: SparkSession, root: str, endpoint: str = "https://crm.example.com",
-                          run_ts: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc), slices: int = 8) -> DataFrame:
-    return paged_scan_requests(read(spark, root, "ing_tbl_list"), read(spark, root, "ing_tbl_columns"),
-                               read(spark, root, "ing_tbl_checkpoint"), endpoint, run_ts, slices)

@@ -17,7 +17,7 @@ an orphan folder that readers ignore and the next run with the same id replaces.
 from __future__ import annotations
 
 import logging
-
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -141,12 +141,13 @@ def install_control(root: str, tables: DataFrame, columns: DataFrame, checkpoint
                        lake.control_path(root, "ing_tbl_checkpoint"))
 
 
-def replicate(spark: SparkSession, root: str, sources: dict[str, DataFrame], run_ts: datetime,
+def replicate(spark: SparkSession, root: str, sources: dict[str, DataFrame | Callable[[ObjectPlan], DataFrame]], run_ts: datetime,
               only: set[str] | None = None, mappings: dict[str, Mapping] | None = None) -> DataFrame:
     """One replication run over the control tables under the lake ``root``.
 
-    ``sources`` maps an object name to its source DataFrame; an enabled object without one has
-    no rows this run. ``mappings`` may give an object's column mapping directly instead of the
+    ``sources`` maps an object name to its source DataFrame, or to a function that reads the changed
+    rows for the object's plan, such as a scan of the query service from its checkpoint on. An
+    enabled object without a source has no rows this run. ``mappings`` may give an object's column mapping directly instead of the
     mapping table. Returns one report row per registered object (or per object in ``only``).
     Refuses the whole run, before any write, if an enabled object has no mapping row. A failed
     object is reported as 'failed' and keeps its checkpoint; the others go on.
@@ -172,7 +173,8 @@ def replicate(spark: SparkSession, root: str, sources: dict[str, DataFrame], run
             continue
         try:
             mapping = (mappings or {}).get(plan.src_tbl_nm) or mapping_rows(columns, plan.src_tbl_nm)
-            rows = select_window(source, plan.incr_col, plan.checkpoint, run_ts, plan.full)
+            rows = source(plan) if callable(source) else select_window(
+                source, plan.incr_col, plan.checkpoint, run_ts, plan.full)
             staged = stage_batch(rows, mapping, run_ts, plan.next_batch_id)
             target = lake.table_path(root, plan.trg_schema, plan.trg_tbl_nm)
             result = commit_batch(staged, target, log_path, plan.src_tbl_nm, run_ts, plan.next_batch_id,
@@ -239,7 +241,7 @@ def reset_stage(spark: SparkSession, root: str, object_name: str) -> DataFrame:
     last = lake.read_log(spark, log_path).where(F.col("trg_tbl_nm") == F.lit(object_name)).agg(
         F.max("batch_id").alias("b")).first()["b"]
     lake.append_checkpoint(spark, log_path, object_name, NEVER_LOADED, (last or 0) + 1)
-    stage = lake.read_stage(spark, path, schema)
+    stage = spark.read.parquet(path)
     plan = [p for p in plan_objects(tables, lake.read_log(spark, log_path)) if p.src_tbl_nm == object_name][0]
     row = (object_name, f"{reg['trg_schema']}.{reg['trg_tbl_nm']}", stage.count(), len(stage.columns),
            plan.checkpoint, "full" if plan.full else "incremental")

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lakesync.functions.time import as_utc
 
-_SAFE = re.compile(r"^[A-Za-z0-9_]{1,255}$")
+_SAFE = re.compile(r"[A-Za-z0-9_]{1,255}")
 
 CHECKPOINT_SCHEMA = StructType([
     StructField("trg_tbl_nm", StringType(), False),
@@ -35,7 +35,7 @@ CHECKPOINT_SCHEMA = StructType([
 
 def safe_name(name: str) -> str:
     """A name that may become part of a path: letters, digits and underscores only."""
-    if name is None or not _SAFE.match(name):
+    if name is None or not _SAFE.fullmatch(name):
         raise ValueError(f"unsafe identifier: {name!r}")
     return name
 
@@ -71,8 +71,13 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def create_empty(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Replace whatever is at ``path`` with an empty stage table of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    """Replace whatever is at ``path`` with an empty stage table of ``schema``.
+
+    A file without rows in the folder of batch 0 keeps the schema, so that any reader finds it.
+    """
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    empty.drop("batch_id").write.parquet(os.path.join(path, "batch_id=0"))
 
 
 def append_checkpoint(spark: SparkSession, log_path: str, object_name: str, fetch_ts: datetime | None,
@@ -95,21 +100,22 @@ def write_control(df: DataFrame, path: str) -> None:
 def write_by_day(df: DataFrame, path: str, ts_col: str, key: str = "lmd_day") -> None:
     """Write a table laid out in folders by the UTC date of ``ts_col`` (NULL dates in one folder).
 
-    Rows are first hash-partitioned on the day so each day's folder gets files from one task
-    rather than one small file from every task.
+    Rows are first brought together by day, so that small days get one file; a day with many rows
+    is split over several tasks by its size.
     """
     dated = df.withColumn(key, F.to_date(F.col(f"`{ts_col}`")))
-    dated.repartition(key).write.mode("overwrite").partitionBy(key).parquet(path)
+    dated.hint("rebalance", key).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
 def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of a table and return its folder.
 
     The previous version stays untouched while the new one is written, so a table may be rebuilt
-    from itself: the input is read from version ``n`` and the result lands in ``n + 1``.
+    from itself. A version counts once it is complete: what an interrupted write left behind is
+    neither read nor written to again.
     """
     spark = df.sparkSession
-    version = current_version(spark, root) + 1
+    version = max((number for number, _ in _versions(spark, root)), default=0) + 1
     path = os.path.join(root, f"version={version:08d}")
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -117,16 +123,22 @@ def publish_version(df: DataFrame, root: str) -> str:
 
 def current_version(spark: SparkSession, root: str) -> int:
     """Highest fully written version of a table under ``root``; 0 when there is none."""
+    return max((number for number, complete in _versions(spark, root) if complete), default=0)
+
+
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """Number of every version folder under ``root``, and whether its write was completed."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return 0
-    best = 0
+        return []
+    found = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best, int(name.split("=", 1)[1]))
-    return best
+        if name.startswith("version="):
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name.split("=", 1)[1]), done))
+    return found
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

@@ -6,44 +6,44 @@ continuation link is only known once its page has arrived, so one chain of pages
 order; parallelism comes from splitting the time window ``(lower, upper]`` of the incremental
 column into slices, one Spark task per slice, each with its own query and chain.
 
-The reader emits landings with the columns of the landing table (``page_url``,
+Pages come back as landings with the columns of the landing table (``page_url``,
 ``object_name``, ``status``, ``body``, ``landed_at``), so the page checks, unnesting and
 staging of landed pages apply to a live scan unchanged. A task that fails (network error,
-timeout) is retried by Spark from the start of its slice; a page with a status other than 200
-is emitted and ends its chain, and :func:`scan_paged_api` then refuses the scan.
+timeout) is retried by Spark from the start of its slices; a page with a status other than 200
+ends its chain, and :func:`scanned_records` then refuses the scan.
+
+How a page is fetched is up to the caller: a *connection* takes a URL relative to the endpoint
+and returns status and body. :func:`http_connection` opens one to the live service.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import re
 import urllib.error
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterator
+from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lakesync.functions.time import as_utc
-from lakesync.session import cut_lineage
+from lakesync.session import staged
 from lakesync.sources.pages import check_pages, field_or_null, unnest_pages
 
 # The query resource of the service, relative to the endpoint.
 QUERY_PATH = "/services/data/v57.0/query"
 LANDING_SCHEMA = "page_url STRING, object_name STRING, status INT, body STRING, landed_at TIMESTAMP"
-SOURCE_NAME = "paged_query"
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 def checked_name(name: str) -> str:
     """An object or field name that may go into a query: letters, digits and underscores."""
-    if not name or not _IDENT.match(name):
+    if not name or not _IDENT.fullmatch(name):
         raise ValueError(f"unsafe identifier: {name!r}")
     return name
 
@@ -93,149 +93,84 @@ def query_url(endpoint: str, query: str) -> str:
     return endpoint.rstrip("/") + QUERY_PATH + "?" + urllib.parse.urlencode({"q": query})
 
 
-def replay_file(folder: str, url: str) -> str:
-    """Where a recorded response to ``url`` is kept in a replay folder."""
-    return os.path.join(folder, hashlib.sha256(url.encode("utf-8")).hexdigest() + ".json")
-
-
-def record_response(folder: str, url: str, status: int, body: str) -> None:
-    """Keep one response for replay (used to capture a service once and read it offline)."""
-    with open(replay_file(folder, url), "w", encoding="utf-8") as f:
-        json.dump({"status": status, "body": body}, f)
-
-
-def _http_get(url: str, token: str, timeout: float) -> tuple[int, str]:
-    request = urllib.request.Request(url, headers={"Authorization": f"Bearer {token}",
-                                                   "Accept": "application/json"})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-
-
-def _replay_get(folder: str, url: str) -> tuple[int, str]:
-    path = replay_file(folder, url)
-    if not os.path.exists(path):
-        return 404, json.dumps([{"message": "no recorded response", "errorCode": "NOT_FOUND"}])
-    with open(path, encoding="utf-8") as f:
-        saved = json.load(f)
-    return int(saved["status"]), saved["body"]
-
-
-@dataclass(frozen=True)
-class TimeSlice(InputPartition):
-    """One task's share of the scan: its window of the incremental column."""
-    index: int
-    lower: str | None
-    upper: str | None
-
-
-class PagedQueryReader(DataSourceReader):
-    """Plans one partition per time slice and walks each slice's chain of pages."""
-
-    def __init__(self, options: dict):
-        self.endpoint = options["endpoint"]
-        self.token = options.get("token", "")
-        self.table = checked_name(options["table"])
-        self.columns = [checked_name(c.strip()) for c in options["columns"].split(",") if c.strip()]
-        self.incr_col = options.get("incr_col") or None
-        self.lower = options.get("lower") or None
-        self.upper = options.get("upper") or None
-        self.start = options.get("start") or None
-        self.slices = int(options.get("slices", "1"))
-        self.timeout = float(options.get("timeout", "60"))
-        self.max_pages = int(options.get("max_pages", "1000000"))
-        self.replay_dir = options.get("replay_dir") or None
-
-    def partitions(self):
-        if self.incr_col is None or self.upper is None:
-            return [TimeSlice(0, None, None)]
-        lower = datetime.fromisoformat(self.lower) if self.lower else None
-        start = datetime.fromisoformat(self.start) if self.start else None
-        bounds = slice_bounds(lower, datetime.fromisoformat(self.upper), self.slices, start)
-        return [TimeSlice(i, lo.isoformat() if lo else None, hi.isoformat()) for i, (lo, hi) in enumerate(bounds)]
-
-    def _get(self, url: str) -> tuple[int, str]:
-        if self.replay_dir:
-            return _replay_get(self.replay_dir, url)
-        return _http_get(url, self.token, self.timeout)
-
-    def read(self, partition: TimeSlice):
-        lower = datetime.fromisoformat(partition.lower) if partition.lower else None
-        upper = datetime.fromisoformat(partition.upper) if partition.upper else None
-        url = query_url(self.endpoint, slice_query(self.table, self.columns, self.incr_col, lower, upper))
-        page_url = url[len(self.endpoint.rstrip("/")):]
-        for _ in range(self.max_pages):
-            status, body = self._get(url)
-            yield (page_url, self.table, status, body, datetime.now(timezone.utc))
-            if status != 200:
-                return
-            try:
-                link = json.loads(body).get("nextRecordsUrl")
-            except (ValueError, AttributeError):  # an unreadable page ends its chain; checks flag it
-                return
-            if not link:
-                return
-            page_url = link
-            url = self.endpoint.rstrip("/") + link
-        raise RuntimeError(f"slice {partition.index} of {self.table} exceeded {self.max_pages} pages")
-
-
-class PagedQuerySource(DataSource):
-    """``spark.read.format("paged_query")``: landings of a sliced scan of one object."""
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self) -> str:
-        return LANDING_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return PagedQueryReader(dict(self.options))
-
-
-def scan_options(endpoint: str, token: str, table: str, columns: list[str], incr_col: str | None,
-                 lower: datetime | None, upper: datetime | None, slices: int,
-                 timeout: float = 60, replay_dir: str | None = None,
-                 start: datetime | None = None) -> dict[str, str]:
-    """Reader options of one sliced scan; ``start`` is where a full load's slicing begins."""
-    opts = {"endpoint": endpoint, "token": token, "table": table, "columns": ",".join(columns),
-            "slices": str(slices), "timeout": str(timeout)}
-    if incr_col:
-        opts["incr_col"] = incr_col
-    if lower is not None:
-        opts["lower"] = as_utc(lower).isoformat()
-    if upper is not None:
-        opts["upper"] = as_utc(upper).isoformat()
-    if replay_dir:
-        opts["replay_dir"] = replay_dir
-    if start is not None:
-        opts["start"] = as_utc(start).isoformat()
-    return opts
-
-
-def scan_landings(spark: SparkSession, **scan) -> DataFrame:
-    """The pages of a sliced scan as landings (see :func:`scan_options` for the arguments)."""
-    spark.dataSource.register(PagedQuerySource)
-    return spark.read.format(SOURCE_NAME).options(**scan_options(**scan)).load()
+Answer = tuple[int, str]  # status and body
+Fetch = Callable[[str], Answer]  # from a URL relative to the endpoint
 
 
-def scan_paged_api(spark: SparkSession, endpoint: str, token: str, table: str, columns: list[str],
-                   incr_col: str | None = None, lower: datetime | None = None, upper: datetime | None = None,
-                   slices: int = 8, timeout: float = 60, replay_dir: str | None = None,
-                   start: datetime | None = None) -> DataFrame:
-    """Records of ``table`` changed in ``(lower, upper]``, one text column per requested field.
+def http_connection(endpoint: str, token: str, timeout: float = 60) -> Callable[[dict], Fetch]:
+    """Connections to the live service, the bearer token sent with every request."""
+    headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
+
+    def fetch(url: str) -> Answer:
+        request = urllib.request.Request(endpoint.rstrip("/") + url, headers=headers)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", errors="replace")
+
+    return lambda _slice: fetch
 
-    The pages are fetched once and kept in the shared checkpoint folder; a scan with any page
-    that is not usable (status, unreadable body, missing continuation) is refused as a whole.
+
+def walk_chain(first_url: str, fetch: Fetch) -> Iterator[tuple[str, int, str]]:
+    """URL, status and body of every page from the first one on, however many follow.
+
+    A page without a link, with another status than 200 or without a readable body is the last. A
+    link back to a page of the same chain would never end and fails the scan.
+    """
+    url, seen = first_url, set()
+    while url:
+        if url in seen:
+            raise RuntimeError(f"continuation links of {first_url} repeat at {url}")
+        seen.add(url)
+        status, body = fetch(url)
+        yield url, status, body
+        try:
+            url = json.loads(body).get("nextRecordsUrl") if status == 200 else None
+        except (ValueError, AttributeError):
+            return
+
+
+def read_pages(slices: DataFrame, connect: Callable[[dict], Fetch], tasks: int) -> DataFrame:
+    """All pages of the given slices as landings, the slices spread over ``tasks`` tasks.
+
+    ``slices`` has ``object_name`` and ``first_url`` (relative to the endpoint). ``connect`` gets the
+    whole row of a slice and returns the connection to read it with.
     """
-    landings = cut_lineage(scan_landings(
-        spark, endpoint=endpoint, token=token, table=table, columns=columns, incr_col=incr_col,
-        lower=lower, upper=upper, slices=slices, timeout=timeout, replay_dir=replay_dir, start=start))
+    def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for row in part.to_dict("records"):
+                for url, status, body in walk_chain(row["first_url"], connect(row)):
+                    page = (url, row["object_name"], status, body, pd.Timestamp.now("UTC"))
+                    yield pd.DataFrame([page], columns=["page_url", "object_name", "status", "body", "landed_at"])
+
+    return slices.repartition(tasks).mapInPandas(walk, LANDING_SCHEMA)
+
+
+def scanned_records(landings: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per record of a scan, one text column per requested field.
+
+    The pages are fetched once and kept in the shared folder; a scan with any page that is not
+    usable (status, unreadable body, missing continuation) is refused as a whole.
+    """
+    landings = staged(landings, "pages")
     problems = check_pages(landings).limit(5).collect()
     if problems:
-        raise RuntimeError(f"scan of {table} has unusable pages: {[tuple(p) for p in problems]}")
-    records = field_or_null(unnest_pages(landings), columns)
+        raise RuntimeError(f"scan has unusable pages: {[tuple(p) for p in problems]}")
+    records = field_or_null(unnest_pages(landings).select("record"), columns)
     return records.select(*[F.col(c) for c in columns])
+
+
+def scan_paged_api(spark: SparkSession, endpoint: str, token: str, table: str, columns: list[str],
+                   incr_col: str | None = None, lower: datetime | None = None, upper: datetime | None = None,
+                   slices: int = 8, start: datetime | None = None,
+                   connect: Callable[[dict], Fetch] | None = None) -> DataFrame:
+    """Records of ``table`` changed in ``(lower, upper]``, read from the service in ``slices`` slices.
+
+    A full load (no ``lower``) is sliced from ``start`` on; records older than that, or without a
+    time, come with the first slice.
+    """
+    windows = slice_bounds(lower, upper, slices, start) if incr_col and upper else [(None, None)]
+    urls = [query_url("", slice_query(table, columns, incr_col, lo, hi)) for lo, hi in windows]
+    first = spark.createDataFrame([(table, url) for url in urls], "object_name string, first_url string")
+    return scanned_records(read_pages(first, connect or http_connection(endpoint, token), len(urls)), columns)
