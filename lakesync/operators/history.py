@@ -119,9 +119,13 @@ def dedupe_stage_history(stage: DataFrame) -> DataFrame:
 
 
 def double_loaded_rows(stage: DataFrame) -> DataFrame:
-    """Versions that two or more batches loaded."""
+    """Versions that two or more batches loaded.
+
+    Versions of one record and time are told apart by a hash of all their columns.
+    """
     data = _data_columns(stage)
-    g = stage.groupBy(*[F.col(f"`{c}`") for c in data]).agg(
+    content = F.xxhash64(*[F.struct(F.lit(i), F.col(f"`{c}`")) for i, c in enumerate(data)])
+    g = stage.groupBy(KEY, "LastModifiedDate", content.alias("content")).agg(
         F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
         F.count(F.lit(1)).alias("loads"))
     return g.where(F.col("first_batch") != F.col("last_batch")).select(

@@ -5,7 +5,7 @@ large share of all versions stalls the job. Here the rows are range-partitioned
 instead: a heavy id spreads over many consecutive ranges of similar size. Within a range the
 neighbour comes from a window over the range; the first (or last) row of a range takes its
 neighbour from the edge row of the nearest non-empty range before (or after) it. The edge
-table has at most one row per range, which bounds what is broadcast.
+table has one row per range, and Spark broadcasts it if it is small enough.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakesync.session import cut_lineage
 
 NEIGHBOUR = "_neighbour"
+ROWS_PER_RANGE = 1_000_000
 
 
 def with_neighbour(df: DataFrame, key: str, order: str, direction: str = "previous",
@@ -29,7 +30,7 @@ def with_neighbour(df: DataFrame, key: str, order: str, direction: str = "previo
         raise ValueError(f"direction must be 'previous' or 'next', not {direction!r}")
     before = direction == "previous"
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_RANGE)
     cols = df.columns
     row = F.struct(*[F.col(f"`{c}`").alias(c) for c in cols])
     sort_key = F.struct(F.col(f"`{key}`"), F.col(f"`{order}`"))
@@ -43,7 +44,7 @@ def with_neighbour(df: DataFrame, key: str, order: str, direction: str = "previo
     # At most one row per range: ordering it in a single task is bounded work.
     across = edges.select("_range", shift("_edge").over(Window.orderBy("_range")).alias("_across"))
     joined = ranged.select(*[F.col(f"`{c}`") for c in cols], "_range", inside.alias("_inside")).join(
-        F.broadcast(across), "_range", "left")
+        across, "_range", "left")
     candidate = F.coalesce(F.col("_inside"), F.col("_across"))
     same_key = candidate[key] == F.col(f"`{key}`")
     return joined.select(*[F.col(f"`{c}`") for c in cols], F.when(same_key, candidate).alias(NEIGHBOUR))
