@@ -1,7 +1,7 @@
 """Change history: each source row is one version of a record, identified by (Id, SystemModstamp).
 
 Latest-version lookups use one grouped aggregation per key (``max_by``) rather than a ranking
-window, so Spark combines map-side before the shuffle and no record's versions need sorting.
+window, so Spark reduces each record's versions to one before the shuffle.
 """
 
 from __future__ import annotations
