@@ -162,9 +162,13 @@ def max_checkpoint(checkpoints: DataFrame) -> DataFrame:
 
 
 def current_checkpoint(checkpoints: DataFrame) -> DataFrame:
-    """Per object, the instant of its highest batch_id (``checkpoint``) and that id (``last_batch_id``)."""
+    """Per object, the instant of its highest batch_id (``checkpoint``) and that id (``last_batch_id``).
+
+    Of several rows with that id, the latest instant counts.
+    """
+    newest = F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "last_fetch_ts"))
     return checkpoints.groupBy("trg_tbl_nm").agg(
-        F.max_by("last_fetch_ts", "batch_id").alias("checkpoint"),
+        F.max_by("last_fetch_ts", newest).alias("checkpoint"),
         F.max("batch_id").alias("last_batch_id"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakesync.functions.time import parse_stage_ts, ts_lit, unreadable
 from lakesync.operators.sequence import NEIGHBOUR, with_neighbour
 from lakesync.operators.control import current_checkpoint
-from lakesync.session import utc
+from lakesync.session import staged, utc
 from lakesync.sources.tables import read
 
 KEY = "Id"
@@ -69,6 +69,27 @@ def as_of(src: DataFrame, instant: datetime, columns: list[str]) -> DataFrame:
     return live_records(past, cols).select(KEY, *cols)
 
 
+def change_feed(src: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """What turns the records live at ``start`` into those live at ``end``, one row per changed record.
+
+    The columns of ``src`` hold the version at ``end``. ``op`` is insert, update or delete, and
+    ``changed_fields`` names an update's changed columns in code-point order (SystemModstamp
+    aside; NULL equals NULL). Both versions come from one aggregation per record.
+    """
+    rest = [c for c in src.columns if c != KEY]
+    row, at = F.struct(*[F.col(f"`{c}`") for c in rest]), F.col(VERSION)
+    both = src.where(at <= ts_lit(end)).groupBy(KEY).agg(
+        F.max_by(row, at).alias("new"), F.max_by(row, F.when(at <= ts_lit(start), at)).alias("old"))
+    was, lives = (F.coalesce(~F.col(v)["IsDeleted"], F.lit(False)) for v in ("old", "new"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col("new")[c].eqNullSafe(F.col("old")[c]), F.lit(c)) for c in sorted(rest) if c != VERSION]))
+    op = (F.when(lives & ~was, "insert").when(was & ~lives, "delete")
+          .when(was & lives & (F.size("changed") > 0), "update"))
+    feed = both.withColumn("changed", changed).withColumn("op", op).where(F.col("op").isNotNull())
+    return feed.select(KEY, *[F.col("new")[c].alias(c) for c in rest], "op",
+                       F.when(F.col("op") == "update", F.col("changed")).alias("changed_fields"))
+
+
 def field_change_counts(src: DataFrame) -> DataFrame:
     """Per column, how many consecutive-version transitions change its value, and for how many records.
 
@@ -211,6 +232,14 @@ def accounts_as_of_report(spark: SparkSession, root: str,
     return as_of(read(spark, root, "account_src"), instant, ["Name", "ParentId", "AnnualRevenue"])
 
 
+def account_change_feed_report(spark: SparkSession, root: str,
+                               start: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc),
+                               end: datetime = datetime(2025, 6, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """The account changes of two months, written with all columns; returns what changed and when."""
+    feed = staged(change_feed(read(spark, root, "account_src"), start, end), "account-changes")
+    return feed.select(KEY, "op", "changed_fields", VERSION)
+
+
 def field_change_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return field_change_counts(read(spark, root, "contact_src"))
 

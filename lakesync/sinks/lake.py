@@ -63,7 +63,7 @@ def write_batch(batch: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stage table with its declared schema; a missing or empty folder gives no rows."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -107,6 +107,11 @@ def write_by_day(df: DataFrame, path: str, ts_col: str, key: str = "lmd_day") ->
     dated.hint("rebalance", key).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
+def version_path(root: str, version: int) -> str:
+    """Folder of one version of a table."""
+    return os.path.join(root, f"version={version:08d}")
+
+
 def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of a table and return its folder.
 
@@ -116,7 +121,7 @@ def publish_version(df: DataFrame, root: str) -> str:
     """
     spark = df.sparkSession
     version = max((number for number, _ in _versions(spark, root)), default=0) + 1
-    path = os.path.join(root, f"version={version:08d}")
+    path = version_path(root, version)
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -146,7 +151,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version == 0:
         raise FileNotFoundError(f"no version written under {root}")
-    return spark.read.parquet(os.path.join(root, f"version={version:08d}"))
+    return spark.read.parquet(version_path(root, version))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
