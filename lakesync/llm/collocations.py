@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lakesync.session import staged
 # phrases with the same bit only make a pass count more than it has to.
 SLOT_BITS = 26
 CHUNK = 4_000_000  # characters counted at a time
+SLICE = 100_000  # phrases passed on at a time
 
 # Capital letters become small, the marks that end a piece become full stops, and tabs spaces.
 MARKS = b",;:!?\n\x0b\x0c\r"
@@ -31,6 +33,7 @@ _FROM = bytes(range(65, 91)) + MARKS + b"\t"
 LETTERS = bytes.maketrans(_FROM, bytes(range(97, 123)) + b"." * len(MARKS) + b" ")
 
 COUNTS = "lang string, words int, phrase string, f long, slot long"
+ARROW_COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64()), ("slot", pa.int64())])
 
 
 class _Numbers(dict):
@@ -55,12 +58,12 @@ def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, be
     parts = b".".join(text.encode() for text in texts).translate(LETTERS).replace(b".", b" . ").split()
     numbers = _Numbers({b".": 0})
     ids = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
-    words = list(numbers)
-    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64)
+    words = pa.array(numbers, pa.binary()).cast(pa.string())
+    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)
     slot = lambda hashed: (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     if before is None:
         counts = np.bincount(ids, minlength=len(words))[1:]
-        yield 0, [b""], counts.sum(keepdims=True), np.zeros(1, np.int64)
+        yield 0, pa.array([""]), counts.sum(keepdims=True), np.zeros(1, np.int64)
         yield 1, words[1:], counts, slot(hashes[1:])
     hashed, whole = hashes[ids], ids > 0
     for length in range(2, longest + 1):
@@ -77,27 +80,28 @@ def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, be
         for i in range(1, length):
             _, first, codes, counts = np.unique(
                 codes * len(words) + ids[at + i], return_index=True, return_inverse=True, return_counts=True)
-        if len(at):
-            starts = at[first]
-            phrases = [b" ".join([words[w] for w in row]) for row in ids[starts[:, None] + np.arange(length)].tolist()]
-            yield length, phrases, counts, slot(hashed[starts])
+        for low in range(0, len(at) and len(first), SLICE):
+            starts = at[first[low : low + SLICE]]
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts + i])) for i in range(length)), " ")
+            yield length, phrases, counts[low : low + SLICE], slot(hashed[starts])
 
 
 def count_phrases(texts: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Exact number of occurrences of every phrase that became possible, over all ``lang, text`` rows."""
     shared = texts.sparkSession.sparkContext.broadcast((known, before))
 
-    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for lang, rows in part.groupby("lang"):
+            for lang, rows in part.to_pandas().groupby("lang"):
                 seed = xxhash.xxh32_intdigest(lang)
                 chunk = rows["text"].str.len().cumsum() // CHUNK
                 for _, some in rows["text"].groupby(chunk):
                     for words, phrases, counts, slots in count_chunk(some.tolist(), seed, longest, *shared.value):
-                        yield pd.DataFrame({"lang": lang, "words": words, "phrase": [p.decode() for p in phrases],
-                                            "f": counts, "slot": slots})
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases)), phrases,
+                             pa.array(counts, pa.int64()), pa.array(slots)], schema=ARROW_COUNTS)
 
-    return texts.mapInPandas(count, COUNTS).groupBy("lang", "words", "phrase").agg(
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(
         F.sum("f").alias("f"), F.first("slot").alias("slot"))
 
 
