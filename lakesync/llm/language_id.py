@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 from lakesync.llm.common import held_out, read_table
 from lakesync.session import staged
 
-# A word is a run of letters.
+# Runs of letters and of signs like ½ and ², which are not letters.
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 
+def count_words(text: str) -> Counter:
+    """Occurrences of each word, a run of letters, in small letters."""
+    words = Counter(_LETTERS.findall(text.lower()))
+    for mixed in [word for word in words if not word.isalpha()]:
+        count = words.pop(mixed)
+        for word in "".join(c if c.isalpha() else " " for c in mixed).split():
+            words[word] += count
+    return words
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language: of words, and of character n-grams for words it doesn't know.
@@ -47,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its probability among the known ones."""
-        words = Counter(_LETTERS.findall((text or "").lower()))
+        words = count_words(text or "")
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         known, known_counts, rows, shares = [], [], [], []

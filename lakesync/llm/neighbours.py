@@ -208,6 +208,9 @@ def _search_cells(visits: DataFrame, placed: DataFrame, blocks: int, k: int) ->
                 products = ask @ data.T
                 n = min(k, len(ids))
                 top = np.argpartition(-products, n - 1, axis=1)[:, :n]
+                least = np.take_along_axis(products, top, axis=1).min(axis=1, keepdims=True)
+                tied = (products >= least).sum(axis=1) > n  # then the smaller ids count
+                top[tied] = np.argsort(-products[tied], axis=1, kind="stable")[:, :n]
                 scores = np.einsum("qd,qnd->qn", ask, data[top])
                 row, column = np.nonzero(scores >= part["worst"].to_numpy()[:, None])
                 found = {

@@ -13,12 +13,28 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakesync.llm.common import read_table, running_total
 from lakesync.session import staged
 
 # How the byte-level vocabulary splits a text before merging: contractions, words, numbers, signs, space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Longer texts may hold runs of white space that the fast encoder can't split.
+LONG_TEXT = 200_000
+
+
+class ByteEncoder:
+    """Token ids of whole texts, as the tokenizers library gives them for a vocabulary file."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.vocabulary, self.fast, self.exact = vocabulary, load_byte_bpe(vocabulary), None
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) <= LONG_TEXT:
+            return self.fast.encode(text, allowed_special="all")
+        self.exact = self.exact or Tokenizer.from_file(self.vocabulary)
+        return self.exact.encode(text, add_special_tokens=False).ids
 
 
 def load_byte_bpe(vocabulary: str) -> tiktoken.Encoding:
@@ -32,9 +48,9 @@ def load_byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in shown]
     as_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(as_byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_pieces(
@@ -48,11 +64,11 @@ def cut_pieces(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_byte_bpe(vocabulary)
+        encoder = ByteEncoder(vocabulary)
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(text or ""), end_id], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

@@ -5,15 +5,16 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers
+from tokenizers import Tokenizer
 
 from lakesync.llm import (
     exact_dedup,
@@ -239,17 +240,63 @@ def test_personal_data_patterns_and_additions(spark):
     assert set(base) < set(every) and ("phone", "1 476 555 5473") in {(k, text[int(a) : int(b)]) for k, a, b in added}
 
 
-def test_token_counts_agree_with_a_unigram_tokenizer(docs, rows):
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = token_counts.load_pieces(model_file)
-    vocabulary = [("<unk>", 0.0), *pieces.items(), *((f"<0x{i:02X}>", 0.0) for i in range(256))]
-    exact = Tokenizer(models.Unigram(vocabulary, 0, True))
-    exact.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
-    counter, r = token_counts.UnigramCounter(pieces), random.Random(1)
-    texts = ["".join(r.choice("ab  \n▁éß語x\U0001f600the") for _ in range(r.randint(1, 50))) for _ in range(500)]
-    assert all(counter.count(t)[0] == len(exact.encode(t).ids) for t in texts)
-    found = {c["doc_id"]: c["n_tokens"] for c in token_counts.count_tokens(docs, model_file).collect()}
-    assert all(found[row[0]] == (len(exact.encode(row[1]).ids) if row[1] else 0) for row in rows)
+def best_split(text: str, pieces: dict[str, float]) -> tuple[int, float]:
+    """Tokens and score of the best of all splits, in exact fractions."""
+    lowest = min(map(Fraction, pieces.values())) - 10
+    best = [{False: (Fraction(0), 0)}]  # by whether the last character is unknown: score, minus tokens
+    for end in range(1, len(text) + 1):
+        ways = defaultdict(list)
+        for start in range(end):
+            for unknown, (score, tokens) in best[start].items():
+                if (piece := text[start:end]) in pieces:
+                    ways[False].append((score + Fraction(pieces[piece]), tokens - 1))
+                elif end - start == 1:
+                    ways[True].append((score + lowest, tokens - (not unknown)))
+        best.append({unknown: max(found) for unknown, found in ways.items()})
+    score, tokens = max(best[-1].values())
+    return -tokens, float(score)
+
+
+def test_token_counts_are_those_of_the_best_split(spark):
+    r = random.Random(1)
+    signs = "ab  \n.éß語\U0001f600"
+    pieces = {"".join(r.choices(signs, k=r.choice([1, 2, 2, 3, 4]))): -r.choice([2.5, 3.0, 1.1, 4.7]) for _ in range(60)}
+    pieces = {p: s for p, s in pieces.items() if p not in ("é", "語", "b")}
+    texts = ["".join(r.choices(signs, k=r.randint(1, 40))) for _ in range(800)]
+    table = spark.createDataFrame([*pieces.items(), ("", -0.1), (None, -1.0), ("a b", float("nan")), ("éé", float("inf"))], "piece string, score double")
+    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (0, texts[0]), (902, "ab" * 100_000)], "doc_id long, text string")
+    found = token_counts.count_tokens(docs.withColumn("score", F.lit("s")).withColumn("n_tokens", F.lit("n")), table)
+    rows = {c["doc_id"]: (c["n_tokens"], c["score"]) for c in found.collect()}
+    assert rows.pop(900) == (None, None) and rows.pop(901) == (0, 0.0) and rows.pop(902)[0] > 1000
+    assert found.count() == len(texts) + 4
+    assert rows == {i: best_split(text, pieces) for i, text in enumerate(texts)}
+    assert token_counts.UnigramCounter({}).count("two words") == (1, -90.0)
+
+
+def test_ids_of_special_tokens_and_very_long_texts(vocabulary):
+    exact, encoder = Tokenizer.from_file(vocabulary), packing.ByteEncoder(vocabulary)
+    special = [token["content"] for token in json.loads(exact.to_str())["added_tokens"]]
+    for text in [f"a {special[0]} b{special[-1]}{special[0]}", " " * 190_000, " " * 1_000_000 + "x", "x" * 190_000, "\n \n" * 60_000]:
+        assert encoder.encode(text) == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_signs_that_are_no_letters_tell_no_language():
+    model = language_id.build_language_model({"en": 2}, pd.DataFrame({"lang": ["en"], "term": ["a"], "count": [2]}),
+                                             pd.DataFrame({"lang": ["en"], "term": ["a"], "count": [2]}), 4)
+    assert [model.predict(t)[0] for t in ("½ ² 3", "Ⅷ", "_", "", None, "a½")] == ["und"] * 5 + ["en"]
+
+
+def test_neighbours_with_equal_scores_are_those_with_smaller_ids(spark):
+    r = np.random.default_rng(8)
+    vectors = r.integers(0, 2, (900, 10)).astype(float)
+    vectors[:, 0] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for n in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=7).orderBy("rank").collect():
+        found[n["query_id"]].append(n["vec_id"])
+    for query in range(0, 900, 20):
+        order = np.lexsort((np.arange(900), -(vectors @ vectors[query])))
+        assert found[query] == [i for i in order if i != query][:7]
 
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="page home">
@@ -283,7 +330,7 @@ def test_wrappers_mark_optional_and_repeated_parts():
 def test_empty_tables_give_empty_results(spark, vocabulary):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
-    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = spark.createDataFrame([("a", -1.0)], "piece string, score double")
     results = [
         exact_dedup.exact_duplicates(docs),
         exact_dedup.drop_exact_duplicates(docs),
