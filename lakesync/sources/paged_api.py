@@ -13,13 +13,15 @@ timeout) is retried by Spark from the start of its slices; a page with a status
 ends its chain, and :func:`scanned_records` then refuses the scan.
 
 How a page is fetched is up to the caller: a *connection* takes a URL relative to the endpoint
-and returns status and body. :func:`http_connection` opens one to the live service.
+and returns status and body. :func:`http_connection` opens one to the live service, which renews its
+token and waits while the service is busy.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -80,12 +82,19 @@ def slice_query(table: str, columns: list[str], incr_col: str | None,
                 lower: datetime | None, upper: datetime | None) -> str:
     """The query text of one slice."""
     text = f"SELECT {', '.join(checked_name(c) for c in columns)} FROM {checked_name(table)}"
-    if incr_col is None or upper is None:
-        return text
+    return text if incr_col is None or upper is None else text + _in_window(incr_col, lower, upper)
+
+
+def count_query(table: str, incr_col: str, lower: datetime | None, upper: datetime) -> str:
+    """A query for the number of records in a slice; the answer has it as ``totalSize``."""
+    return f"SELECT COUNT() FROM {checked_name(table)}{_in_window(incr_col, lower, upper)}"
+
+
+def _in_window(incr_col: str, lower: datetime | None, upper: datetime) -> str:
     col = checked_name(incr_col)
     if lower is None:
-        return f"{text} WHERE ({col} = null OR {col} <= {time_literal(upper)})"
-    return f"{text} WHERE {col} > {time_literal(lower)} AND {col} <= {time_literal(upper)}"
+        return f" WHERE ({col} = null OR {col} <= {time_literal(upper)})"
+    return f" WHERE {col} > {time_literal(lower)} AND {col} <= {time_literal(upper)}"
 
 
 def query_url(endpoint: str, query: str) -> str:
@@ -97,11 +106,13 @@ Answer = tuple[int, str]  # status and body
 Fetch = Callable[[str], Answer]  # from a URL relative to the endpoint
 
 
-def http_connection(endpoint: str, token: str, timeout: float = 60) -> Callable[[dict], Fetch]:
-    """Connections to the live service, the bearer token sent with every request."""
-    headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
+def http_connection(endpoint: str, token: str | Callable[[], str], timeout: float = 60) -> Callable[[dict], Fetch]:
+    """Connections to the live service, the bearer token sent with every request.
 
-    def fetch(url: str) -> Answer:
+    ``token`` may be a function that gets a new token, which is called whenever one has expired.
+    """
+    def send(url: str, bearer: str) -> Answer:
+        headers = {"Authorization": f"Bearer {bearer}", "Accept": "application/json"}
         request = urllib.request.Request(endpoint.rstrip("/") + url, headers=headers)
         try:
             with urllib.request.urlopen(request, timeout=timeout) as answer:
@@ -109,7 +120,40 @@ def http_connection(endpoint: str, token: str, timeout: float = 60) -> Callable[
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
 
-    return lambda _slice: fetch
+    return patient_connection(send, token)
+
+
+def patient_connection(send: Callable[[str, str], Answer], token: str | Callable[[], str], tries: int = 5,
+                       wait: float = 1.0) -> Callable[[dict], Fetch]:
+    """Connections that bear with a busy service and with tokens that expire.
+
+    ``send`` gets a URL and a token. After 429 or 503 a request is sent again, up to ``tries`` times
+    in all, after ``wait`` seconds at first and twice as long each further time. After 401 it is sent
+    again with a new token, unless the refused one was never accepted or can't be renewed. Any
+    other answer, and the last of the tries, is returned as it is.
+    """
+    def connect(_slice: dict) -> Fetch:
+        bearer, accepted = None, False
+
+        def fetch(url: str) -> Answer:
+            nonlocal bearer, accepted
+            busy = 0
+            while True:
+                if bearer is None:
+                    bearer, accepted = token() if callable(token) else token, False
+                status, body = send(url, bearer)
+                if status == 401 and accepted and callable(token):
+                    bearer = None
+                    continue
+                accepted = accepted or status != 401
+                busy += status in (429, 503)
+                if status not in (429, 503) or busy == tries:
+                    return status, body
+                time.sleep(wait * 2 ** (busy - 1))
+
+        return fetch
+
+    return connect
 
 
 def walk_chain(first_url: str, fetch: Fetch) -> Iterator[tuple[str, int, str]]:
