@@ -13,7 +13,7 @@ _DECIMAL = re.compile(r"^\s*DECIMAL\s*\(\s*(\d+)\s*,\s*(\d+)\s*\)\s*$", re.IGNOR
 _SIMPLE = {"INT": "int", "INTEGER": "int", "BIGINT": "bigint", "BOOLEAN": "boolean", "DATE": "date",
            "TIMESTAMP": "timestamp", "DOUBLE": "double", "FLOAT": "float", "SMALLINT": "smallint"}
 
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def is_text_type(declared: str | None) -> bool:
@@ -41,8 +41,8 @@ def text_to_type(text: Column, type_name: str) -> Column:
     """Convert stage text to a Spark type; NULL where it does not convert or overflows.
 
     Surrounding white space is ignored and empty text gives NULL. Booleans accept true/false in any
-    case. Decimals accept decimal and scientific text and round half up. Integers accept whole
-    numbers only.
+    case. Numbers accept decimal and scientific text; decimals round half up, and integers accept
+    whole numbers only, such as 12, 12.0 and 1.2E1.
     """
     t = trimmed(text)
     if type_name == "string":
@@ -54,7 +54,8 @@ def text_to_type(text: Column, type_name: str) -> Column:
     if type_name.startswith("decimal"):
         return F.when(numeric, t.try_cast(type_name))
     if type_name in ("int", "bigint", "smallint"):
-        return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast(type_name))
+        exact = t.try_cast("decimal(38,18)")
+        return F.when(numeric & (exact == F.floor(exact)), exact.try_cast(type_name))
     if type_name in ("double", "float"):
         return F.when(numeric, t.try_cast(type_name))
     return t.try_cast(type_name)

@@ -1,21 +1,24 @@
-"""Rewriting a stage table's whole history: new columns filled in, deleted records erased.
+"""Upkeep of written tables: new columns filled in, deleted records erased, current records kept up to date.
 
-Both jobs write the next version of the table and leave the current one readable until the new
-one is complete, so an interrupted job is simply run again.
+Each job writes a new version and leaves the current one readable until the new one is complete, so
+an interrupted job is simply run again.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.time import parse_stage_ts
 from lakesync.operators.control import mapping_rows
 from lakesync.operators.history import KEY, VERSION, latest_versions
-from lakesync.operators.transforms import Mapping
+from lakesync.operators.transforms import Mapping, select_window
 from lakesync.plans.landed import shape_records
 from lakesync.session import staged, utc, work_dir
 from lakesync.sinks import lake
+from lakesync.sinks.buckets import upsert_newest
 from lakesync.sources.pages import field_or_null, parse_landings
 from lakesync.sources.tables import read
 
@@ -94,3 +97,18 @@ SELECT batch_id, count(*) AS rows_before, count(gone_id) AS rows_removed, count(
        count(*) - count(gone_id) AS rows_after
 FROM account_stage LEFT JOIN gone ON Id = gone_id GROUP BY batch_id
 """
+
+
+def maintain_current_contacts_report(spark: SparkSession, root: str) -> DataFrame:
+    """What six monthly runs change in the table of current contacts."""
+    utc(spark)
+    contacts, table = read(spark, root, "contact_src"), work_dir(spark, "current-contacts")
+    report, before, rows_after = [], None, 0
+    for run_no, month in enumerate(range(2, 8), 1):
+        run_ts = datetime(2025, month, 1, tzinfo=timezone.utc)
+        changed = select_window(contacts, "LastModifiedDate", before, run_ts, full=before is None)
+        done = upsert_newest(changed, table, "Id", "SystemModstamp", "IsDeleted")
+        rows_after += done.inserted - done.deleted
+        report.append((run_no, done.inserted, done.updated, done.deleted, rows_after))
+        before = run_ts
+    return spark.createDataFrame(report, "run_no int, inserted bigint, updated bigint, deleted bigint, rows_after bigint")
