@@ -45,7 +45,7 @@ def read_buckets(spark: SparkSession, table: str, writes: dict[int, str | None],
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def upsert_newest(rows: DataFrame, table: str, key: str, order: str, deleted: str, buckets: int = 64) -> Changes:
+def upsert_newest(rows: DataFrame, table: str, key: str, order: str, deleted: str, buckets: int = 32) -> Changes:
     """Bring the newest version of every record in ``rows`` into a table.
 
     ``order`` tells which of two versions is newer; equal ones are copies. ``deleted`` marks a version
