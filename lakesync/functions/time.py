@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 NEVER_LOADED = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 # Stage time text: local time with milliseconds, then a +HHMM or -HHMM offset.
-STAGE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}$"
+STAGE_TS_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}\z"
 STAGE_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 
