@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +40,17 @@ _CLOSES = {tag: {"p"} for tag in _BLOCKS} | {
     "td": {"p", "td", "th"},
     "th": {"p", "td", "th"},
 }
-# Elements, and words in class, id or role, that mark something other than the article.
+# Elements that are something other than the article, and words in class, id or role that say so.
 _ASIDE_TAGS = frozenset("nav aside footer form menu dialog button".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|side-?bar|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|footer|comments?|respond|replies|disqus|cookies?|consent|notices?|pop-?up|modal|newsletter|subscribe|"
-    r"social|share|sharing|related|recommended|widget|login|signup|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+_ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo sidebar menu nav navbar navigation "
+    "breadcrumb breadcrumbs footer comment comments respond replies disqus cookie cookies consent notice notices popup modal "
+    "newsletter subscribe social share sharing related recommended widget login signup complementary contentinfo search".split()
+)
+# Words that only say where or how something stands. Beside any other word, the wrapper has to confirm the name.
+_PLACE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content form group header holder icons inner item "
+    "items left link links list main outer page panel posts right section site slot stories text thread title top unit wrap wrapper zone".split()
 )
 _MAIN = ("article", "main")
 
@@ -67,6 +72,7 @@ def read_slots(page: str | None) -> list[Slot]:
     open_tags: list[tuple[str, str, int]] = []  # tag, its key in the path, and where it starts
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    hidden: list[str] = []  # open inline elements from an advert or the like on
 
     def close_block() -> None:
         nonlocal linked
@@ -82,7 +88,7 @@ def read_slots(page: str | None) -> list[Slot]:
         linked += len(piece) * in_link
 
     for m in _MARKUP.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not hidden:
             add(page[at : m.start()])
         at = m.end()
         if (tag := m["tag"]) is None:
@@ -93,7 +99,13 @@ def read_slots(page: str | None) -> list[Slot]:
         elif tag == "br":
             add(" ")
         if tag not in _BLOCKS:
+            if m["end"] and tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+            elif not m["end"] and tag not in _EMPTY and (hidden or tag in _ASIDE_TAGS or named_aside(_key(tag, m["attributes"])) is True):
+                hidden.append(tag)
             continue
+        hidden.clear()
         close_block()
         if m["end"]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
@@ -104,11 +116,24 @@ def read_slots(page: str | None) -> list[Slot]:
             while open_tags and open_tags[-1][0] in _CLOSES[tag]:
                 open_tags.pop()
             open_tags.append((tag, _key(tag, m["attributes"]), m.start()))
-    add(page[at:])
+    if not hidden:
+        add(page[at:])
     close_block()
     return slots
 
 
+def named_aside(key: str) -> bool | None:
+    """Whether the names of an element mark it as something other than the article; None if they only may."""
+    found: bool | None = False
+    for name in key.split(".")[1:]:
+        words = re.split("[-_]+", re.sub("(side|pop|sign|log)[-_](bar|up|in)", r"\1\2", name.lower()))
+        if not _ASIDE_WORDS.isdisjoint(words):
+            if _ASIDE_WORDS.union(_PLACE_WORDS).issuperset(words):
+                return True
+            found = None
+    return found
+
+
 def _key(tag: str, attributes: str) -> str:
     """An element in a path: its tag, and its names without digits, which often count pages or items."""
     names = " ".join(next(filter(None, n), "") for n in _NAMES.findall(attributes)) if "=" in attributes else ""
@@ -120,7 +145,7 @@ class Part:
     """A part of a wrapper: an element with parts, or a text slot (key ``#``).
 
     ``optional`` parts are missing on some pages, ``repeated`` ones can follow each other. A slot
-    keeps its text while it is the same on all pages; then it belongs to the template.
+    keeps a hash of its text while it is the same on all pages; then it belongs to the template.
     """
 
     key: str
@@ -194,7 +219,7 @@ def page_wrapper(slots: list[Slot]) -> list[Part]:
             (around[-1][1] if around else root).parts.append(part)
             around.append((element, part))
         at = around[-1][1] if around else root
-        at.parts.append(Part("#", text=slot.text if len(slot.text) <= 200 else None, size=len(slot.text), linked=slot.linked))
+        at.parts.append(Part("#", text=xxhash.xxh64_hexdigest(slot.text), size=len(slot.text), linked=slot.linked))
 
     def settle(part: Part) -> Part:
         part.parts = fold([settle(p) for p in part.parts])
@@ -203,40 +228,58 @@ def page_wrapper(slots: list[Slot]) -> list[Part]:
     return settle(root).parts
 
 
+def is_template(part: Part) -> bool:
+    """Whether a slot says the same on several pages, or is mostly links."""
+    return 2 * part.linked >= part.size or part.text is not None and part.pages >= 3
+
+
 def main_paths(wrapper: list[Part]) -> list[str]:
-    """Paths of the wrapper's text slots that hold the article.
+    """Paths of the wrapper's text slots that may hold the article.
 
-    Parts marked as navigation, advert, comment and the like are left out. If an ``article`` or
-    ``main`` element is left, only what is inside counts. Otherwise a slot counts unless it is
-    mostly links, or says the same on all of several pages while others differ.
+    Parts marked as navigation, advert, comment and the like are left out. Inside of ``article`` and
+    ``main``, every other slot counts. Outside, a slot counts unless it is mostly links, or says the
+    same on all of several pages while others differ.
     """
-    slots: list[tuple[tuple[str, ...], Part]] = []
+    inside, outside = [], []
+
+    def slots(part: Part) -> Iterator[Part]:
+        if part.key == "#":
+            yield part
+        for inner in part.parts:
+            yield from slots(inner)
 
     def walk(parts: list[Part], path: tuple[str, ...]) -> None:
         for part in parts:
             if part.key == "#":
-                slots.append((path, part))
+                (inside if in_main(path) else outside).append(("/".join(path), part))
             elif not is_aside(part.key, path):
-                walk(part.parts, (*path, part.key))
+                if named_aside(part.key) is not None or not all(map(is_template, slots(part))):
+                    walk(part.parts, (*path, part.key))
 
     walk(wrapper, ())
-    inside = [(path, part) for path, part in slots if any(k.split(".")[0] in _MAIN for k in path)]
-    if not inside:
-        varied = any(part.text is None for _, part in slots)
-        inside = [
-            (path, part)
-            for path, part in slots
-            if 2 * part.linked < part.size and not (varied and part.text is not None and part.pages >= 3)
-        ]
-    return sorted({"/".join(path) for path, _ in inside})
+    varied = any(part.text is None for _, part in outside)
+    kept = [path for path, part in outside if 2 * part.linked < part.size and not (varied and is_template(part))]
+    return sorted({*(path for path, _ in inside), *kept})
+
+
+def in_main(path: tuple[str, ...]) -> bool:
+    """Whether a path leads through an element that holds an article."""
+    return any(key.split(".")[0] in _MAIN for key in path)
 
 
 def is_aside(key: str, path: tuple[str, ...]) -> bool:
     """Whether an element is something other than article text; a header counts only outside of articles."""
-    tag, *names = key.split(".")
-    if tag in _ASIDE_TAGS or tag == "header" and not any(k.split(".")[0] in _MAIN for k in path):
+    tag = key.split(".")[0]
+    if tag in _ASIDE_TAGS or tag == "header" and not in_main(path):
         return True
-    return tag not in ("html", "body", *_MAIN[1:]) and bool(_ASIDE_NAMES.search(" ".join(names)))
+    return tag not in ("html", "body", *_MAIN[1:]) and named_aside(key) is True
+
+
+def main_text(page: str | None, paths: set[str]) -> str:
+    """The article of one page. Where the page marks an article, only what is inside counts."""
+    found = [slot for slot in read_slots(page) if "/".join(slot.path) in paths]
+    marked = [slot for slot in found if in_main(slot.path)]
+    return "\n".join(slot.text for slot in marked or found)
 
 
 def _dump(parts: list[Part]) -> list:
@@ -292,7 +335,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     @F.pandas_udf("string")
     def text(page: pd.Series, wanted: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(s.text for s in read_slots(p) if "/".join(s.path) in set(w)) for p, w in zip(page, wanted)])
+        return pd.Series([main_text(p, set(w)) for p, w in zip(page, wanted)])
 
     wanted = staged(infer_wrappers(rows.select("host", "html")).select("host", paths("wrapper").alias("paths")), "wrappers")
     found = rows.join(wanted, "host", "left").select("page_id", "url", text("html", "paths").alias("text"))

@@ -319,6 +319,17 @@ def test_web_text_is_the_article(spark):
     assert {p["page_id"]: p["text"] for p in found}[101] == "plain <text> <"
 
 
+def test_web_text_of_mixed_layouts_and_odd_names(spark):
+    """One made-up host has pages with and without an article element, and a long notice on each."""
+    notice = "<div class=box><p>" + "The same long notice stands on every page. " * 10 + "</p></div>"
+    story = '<div class="share-price">Up {n} %</div><p>Text {n}<span class="ad">Buy <b>now</b></span> goes on<button>Like</button></p><ul id="search-results"><li>Hit {n}</ul>'
+    story += '<p>Last {n}<ins class="advert">Sale</ins></p><div class="share-buttons">Post it</div><div class="related-video"><a href=1>More</a></div>'
+    pages = [(i, "https://a.example.com/", notice + (f"<article>{story}</article>" if i % 2 else f"<div class=story>{story}</div>").format(n=i)) for i in range(20)]
+    for page in web_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect():
+        n = page["page_id"]
+        assert page["text"] == f"Up {n} %\nText {n} goes on\nHit {n}\nLast {n}"
+
+
 def test_wrappers_mark_optional_and_repeated_parts():
     one, two = (web_text.page_wrapper(web_text.read_slots(p)) for p in ("<ul><li>a<li>b</ul><p>x</p>", "<ul><li>a</ul><h2>t</h2><p>y</p>"))
     merged = web_text.align(one, two)
