@@ -39,8 +39,8 @@ def align_to_target(df: DataFrame, mapping: Mapping) -> DataFrame:
     return df.select(*[_source(df, src).alias(trg) for src, trg, _ in mapping])
 
 
-def shape_stage(df: DataFrame, mapping: Mapping) -> DataFrame:
-    """Stage form: text for columns declared TEXT, VARCHAR(n) or undeclared, else the declared type.
+def stage_values(df: DataFrame, mapping: Mapping) -> list[Column]:
+    """Stage form of each mapped column: text for columns declared TEXT, VARCHAR(n) or undeclared, else the declared type.
 
     Typed source values convert to the declared type (NULL when they do not); text sources go
     through the text conversion rules of :func:`lakesync.functions.types.text_to_type`.
@@ -58,7 +58,12 @@ def shape_stage(df: DataFrame, mapping: Mapping) -> DataFrame:
             out.append(text_to_type(value, spark_type(declared)).alias(trg))
         else:
             out.append(value.try_cast(spark_type(declared)).alias(trg))
-    return df.select(*out)
+    return out
+
+
+def shape_stage(df: DataFrame, mapping: Mapping) -> DataFrame:
+    """Rows in stage form, see :func:`stage_values`."""
+    return df.select(*stage_values(df, mapping))
 
 
 def stamp_load_ts(df: DataFrame, run_ts: datetime) -> DataFrame:

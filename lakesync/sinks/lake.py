@@ -112,9 +112,11 @@ def version_path(root: str, version: int) -> str:
     return os.path.join(root, f"version={version:08d}")
 
 
-def publish_version(df: DataFrame, root: str) -> str:
+def publish_version(df: DataFrame, root: str, partition_by: str | None = None) -> str:
     """Write ``df`` as the next version of a table and return its folder.
 
+    With ``partition_by``, rows of one value come together in one folder, large ones in several files.
+
     The previous version stays untouched while the new one is written, so a table may be rebuilt
     from itself. A version counts once it is complete: what an interrupted write left behind is
     neither read nor written to again.
@@ -122,10 +124,18 @@ def publish_version(df: DataFrame, root: str) -> str:
     spark = df.sparkSession
     version = max((number for number, _ in _versions(spark, root)), default=0) + 1
     path = version_path(root, version)
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all fully written versions under ``root``, oldest first."""
+    return [version_path(root, number) for number, complete in sorted(_versions(spark, root)) if complete]
+
+
 def current_version(spark: SparkSession, root: str) -> int:
     """Highest fully written version of a table under ``root``; 0 when there is none."""
     return max((number for number, complete in _versions(spark, root) if complete), default=0)
