@@ -75,6 +75,31 @@ def test_exact_duplicates_group_equal_texts(docs, rows):
     assert Counter((r["text"] or "") for r in kept.collect()) == Counter(list(groups))
 
 
+def test_only_overfull_buckets_are_split(spark):
+    # Made-up keys: many share their leading bits, the others are spread evenly.
+    r = random.Random(3)
+    crowded, spread = {r.getrandbits(50) for _ in range(200)}, {r.getrandbits(64) for _ in range(200)}
+    keys = spark.createDataFrame([(k - (1 << 64) if k >> 63 else k,) for k in crowded | spread], "key long")
+    directory = exact_dedup.build_directory(keys, 20)
+    found = exact_dedup.find_bucket(keys, directory).join(directory.select("bucket", "depth").distinct(), "bucket").collect()
+    assert len(found) == len(crowded | spread)
+    members = defaultdict(set)
+    for row in found:
+        members[row["bucket"], row["depth"]].add(row["key"] & ((1 << 64) - 1))
+    assert max(map(len, members.values())) <= 20
+    assert len({depth for _, depth in members}) > 2
+    for (_, depth), bucket in members.items():
+        prefix = {key >> (64 - depth) for key in bucket}
+        assert len(prefix) == 1
+        # Its parent was too full.
+        if depth > 4:
+            assert sum(key >> (65 - depth) == min(prefix) >> 1 for key in crowded | spread) > 20
+
+
+def test_index_of_no_documents(docs):
+    assert exact_dedup.exact_duplicates(docs.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("max_bits,blocks,levels", [(2, None, 8), (2, 1, 3), (3, 2, 3), (0, None, 4)])
 def test_vantage_point_trees_find_all_close_codes(spark, max_bits, blocks, levels):
     r = random.Random(max_bits)
