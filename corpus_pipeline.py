@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and place it in sequences of 1024 tokens."""
-    return pack_documents(docs, default_vocabulary())
+    """Tokenize the mix and place it, token ids included, in sequences of 1024 tokens."""
+    return pack_documents(docs, default_vocabulary(), with_ids=True)
 
 
 STAGES = [

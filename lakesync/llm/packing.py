@@ -54,14 +54,22 @@ def load_byte_bpe(vocabulary: str) -> tiktoken.Encoding:
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
-    """Tokenize whole texts and cut them: ``doc_id, piece, start, length, ids_crc32``.
+    """Tokenize whole texts and cut them: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``token_ids``.
 
     A document is its token ids and then ``end_id`` (a null text: ``end_id`` alone). Documents
     longer than ``capacity`` are cut so that all pieces but the first are full.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["token_ids"] if with_ids else [])]
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = ByteEncoder(vocabulary)
@@ -72,12 +80,14 @@ def cut_pieces(
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    part_ids = ids[start:end]
+                    row = doc_id, piece, start, end - start, zlib.crc32(part_ids.tobytes())
+                    rows.append((*row, part_ids.astype("int32")) if with_ids else row)
                     start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=columns)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInPandas(cut, schema + (", token_ids array<int>" if with_ids else ""))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -122,16 +132,18 @@ def pack_documents(
     end_id: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
-    One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Pieces
+    One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, with
+    ``with_ids`` also its ``token_ids``, which make the rows training data. Pieces
     are range-sorted by length and ranked within it. ``best_fit`` matches the classes of equal
     length with gaps, and each piece finds its sequence by its rank. Only the number of pieces by
     length, at most ``capacity`` numbers, passes through the driver. Repeated rows are packed
     once each.
     """
-    pieces = staged(cut_pieces(docs, vocabulary, capacity, end_id, id_col, text_col), "pieces")
+    pieces = staged(cut_pieces(docs, vocabulary, capacity, end_id, id_col, text_col, with_ids), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = docs.sparkSession.createDataFrame(
         best_fit(counts, capacity),
@@ -151,6 +163,7 @@ def pack_documents(
             "ids_crc32",
             (F.col("first_sequence") + F.floor(step / F.col("per_sequence"))).cast("long").alias("sequence_id"),
             (F.col("first_offset") + step % F.col("per_sequence") * F.col("length")).cast("long").alias("offset"),
+            *(["token_ids"] if with_ids else []),
         )
     )
 
