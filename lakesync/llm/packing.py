@@ -22,6 +22,8 @@ from lakesync.session import staged
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Longer texts may hold runs of white space that the fast encoder can't split.
 LONG_TEXT = 200_000
+# Pieces that a task hands over at once, so that it never holds the tokens of many documents.
+SLICE = 2_000
 
 
 class ByteEncoder:
@@ -72,9 +74,8 @@ def cut_pieces(
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ByteEncoder(vocabulary)
+        encoder, rows = ByteEncoder(vocabulary), []
         for part in parts:
-            rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
                 ids = np.array([*encoder.encode(text or ""), end_id], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
@@ -84,7 +85,10 @@ def cut_pieces(
                     row = doc_id, piece, start, end - start, zlib.crc32(part_ids.tobytes())
                     rows.append((*row, part_ids.astype("int32")) if with_ids else row)
                     start = end
-            yield pd.DataFrame(rows, columns=columns)
+                    if len(rows) == SLICE:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInPandas(cut, schema + (", token_ids array<int>" if with_ids else ""))
