@@ -25,11 +25,9 @@ MERGED = "_merged"  # inside the stage's folder; readers of the batch folders pa
 
 def read_batches(spark: SparkSession, path: str, log: DataFrame, object_name: str) -> DataFrame:
     """The committed rows of a stage, from merged files where there are some, else from batch folders."""
-    folders = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
     merged = _merged(spark, path)
-    if merged:
-        folders = merged.unionByName(folders.where(F.col("batch_id") > F.lit(_last_batch(merged))))
-    return committed_stage(folders, log, object_name)
+    rows = _later_batches(spark, path, merged)
+    return committed_stage(merged.unionByName(rows) if merged else rows, log, object_name)
 
 
 def compact_batches(spark: SparkSession, path: str, log: DataFrame, object_name: str) -> int:
@@ -40,11 +38,7 @@ def compact_batches(spark: SparkSession, path: str, log: DataFrame, object_name:
     without a checkpoint row are left out and, if older than the merged ones, never read again. A single
     new batch stays as it is. Later runs write their batch folders as before.
     """
-    merged = _merged(spark, path)
-    rows = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    if merged:
-        rows = rows.where(F.col("batch_id") > F.lit(_last_batch(merged)))
-    rows = committed_stage(rows, log, object_name)
+    rows = committed_stage(_later_batches(spark, path, _merged(spark, path)), log, object_name)
     batches = rows.select("batch_id").distinct().count()
     if batches < 2:
         return 0
@@ -57,8 +51,12 @@ def _merged(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*done) if done else None
 
 
-def _last_batch(merged: DataFrame) -> int:
-    return merged.agg(F.max("batch_id")).first()[0]
+def _later_batches(spark: SparkSession, path: str, merged: DataFrame | None) -> DataFrame:
+    """Rows of the batch folders after the last merged batch; the folders up to it may be gone."""
+    if merged is None:
+        return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    last = merged.agg(F.max("batch_id")).first()[0]
+    return spark.read.schema(merged.schema).parquet(path).where(F.col("batch_id") > F.lit(last))
 
 
 def undo_batches(stage: DataFrame, log: DataFrame, object_name: str, last_good: int, stage_table: str, log_table: str) -> None:

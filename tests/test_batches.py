@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timezone
 from glob import glob
+from shutil import copytree
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,10 @@ def test_merged_batches_read_as_before_and_later_ones_join_them(spark, tmp_path)
     assert found(read_batches(spark, path, log, "t")) == expected
     assert compact_batches(spark, path, log, "t") == 2
     assert found(read_batches(spark, path, log, "t")) == expected
+    # Merged files are enough without the folders of their batches.
+    alone = tmp_path / "alone"
+    copytree(f"{path}/_merged", alone / "_merged")
+    assert found(read_batches(spark, str(alone), log, "t")) == expected
 
 
 def test_interrupted_merge_is_not_read(spark, tmp_path):
