@@ -92,8 +92,8 @@ def build_index(keyed: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def _leading(bits: int) -> Column:
-    """The leading bits of the key as a number."""
-    return F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
+    """The leading bits of the key as a number; shifted twice, as a shift by 64 leaves a number unchanged."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("key", 63 - bits), 1)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
