@@ -55,27 +55,26 @@ def upsert_newest(rows: DataFrame, table: str, key: str, order: str, deleted: st
     spark = rows.sparkSession
     writes = current_writes(spark, table) or dict.fromkeys(range(buckets))
     number = F.pmod(F.xxhash64(key), F.lit(len(writes))).cast("int")
-    newest = rows.where(F.col(key).isNotNull() & F.col(order).isNotNull()).groupBy(key).agg(
-        F.max_by(F.struct(*rows.columns), F.col(order)).alias("new")).select("new", number.alias("bucket"))
-    newest = staged(newest, "newest")
-    concerned = {r["bucket"]: writes[r["bucket"]] for r in newest.select("bucket").distinct().collect()}
-    old = read_buckets(spark, table, concerned, rows.schema).select(
-        F.col(key).alias("old_key"), F.col(order).alias("old_order"), F.coalesce(deleted, F.lit(False)).alias("old_deleted"))
-    changes = staged(newest.join(old, F.col(f"new.{key}") == F.col("old_key"), "left").where(
-        F.col("old_order").isNull() | (F.col(f"new.{order}") > F.col("old_order"))), "changes")
-
-    was, is_now = F.coalesce(~F.col("old_deleted"), F.lit(False)), ~F.coalesce(f"new.{deleted}", F.lit(False))
-    counts = changes.agg(F.count_if(~was & is_now), F.count_if(was & is_now), F.count_if(was & ~is_now)).first()
-    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+    rows = staged(rows.where(F.col(key).isNotNull() & F.col(order).isNotNull()), "incoming")
+    concerned = {r["bucket"]: writes[r["bucket"]] for r in rows.select(number.alias("bucket")).distinct().collect()}
+
+    # What changes is found from keys and versions alone; whole rows move only once, into their bucket.
+    gone = F.coalesce(deleted, F.lit(False))
+    new = rows.groupBy(key).agg(F.max(order).alias("new_order"), F.max_by(gone, order).alias("new_gone"))
+    old = read_buckets(spark, table, concerned, rows.schema).select(key, F.col(order).alias("old_order"), gone.alias("old_gone"))
+    changes = new.join(old, key, "left").where("old_order IS NULL OR new_order > old_order")
+    was, is_now = F.coalesce(~F.col("old_gone"), F.lit(False)), ~F.col("new_gone")
+    counts = changes.groupBy(number.alias("bucket")).agg(F.count_if(~was & is_now), F.count_if(was & is_now), F.count_if(was & ~is_now)).collect()
+    touched = [bucket for bucket, *_ in counts]
     if touched:
         write = uuid4().hex
-        kept = read_buckets(spark, table, {b: writes[b] for b in touched}, rows.schema).join(
-            changes.select(F.col(f"new.{key}").alias(key)), key, "left_anti").select(rows.columns)
-        after = kept.unionByName(changes.select("new.*")).withColumn("bucket", number)
-        after.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{table}/data/{write}")
+        versions = read_buckets(spark, table, {b: writes[b] for b in touched}, rows.schema).unionByName(rows.where(number.isin(touched)))
+        after = versions.withColumn("bucket", number).repartitionById(len(writes), "bucket").groupBy("bucket", key).agg(
+            F.max_by(F.struct(*rows.columns), order).alias("newest")).select("newest.*", "bucket")
+        after.write.partitionBy("bucket").parquet(f"{table}/data/{write}")
         state = writes | dict.fromkeys(touched, write)
         lake.publish_version(spark.createDataFrame(list(state.items()), "bucket int, write string").coalesce(1), f"{table}/state")
-    return Changes(*counts)
+    return Changes(*(sum(r[i] for r in counts) for i in (1, 2, 3)))
 
 
 def live_records(spark: SparkSession, table: str, schema: StructType, deleted: str) -> DataFrame:

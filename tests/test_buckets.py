@@ -8,6 +8,7 @@ from collections import Counter
 
 from row_bags import data_root
 from lakesync.plans.upkeep import maintain_current_contacts_report
+from lakesync.session import shared_dir
 from lakesync.sinks.buckets import live_records, upsert_newest
 from lakesync.sources.tables import read
 
@@ -55,6 +56,18 @@ def test_only_changed_buckets_are_written(spark, tmp_path):
     assert live_records(spark, table, spark.createDataFrame([], SCHEMA).schema, "gone").count() == 200
 
 
+def test_an_update_writes_its_rows_once_beside_the_table(spark, tmp_path):
+    """Random texts don't compress, so the size of the files tells how often whole rows were written."""
+    r, table = random.Random(5), str(tmp_path / "t")
+    beside = lambda: {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(
+        f"{shared_dir(spark).replace('file:', '', 1)}/lakesync-work") for f in names if f.startswith("part-")}
+    for version in (1, 2):
+        rows = [(f"r{i}", version, False, r.randbytes(20_000).hex(), None, "b") for i in range(50)]
+        before = beside()
+        upsert_newest(spark.createDataFrame(rows, SCHEMA), table, "id", "version", "gone", buckets=4)
+        assert sum(size for f, size in beside().items() if f not in before) < 1.5 * 50 * 40_000
+
+
 def test_monthly_runs_over_the_contacts(spark):
     """The last table equals what all versions up to the last run give at once."""
     root = os.path.join(data_root(), "sf0.001")
