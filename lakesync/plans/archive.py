@@ -1,7 +1,8 @@
 """An archive of a table in monthly folders and in formats that other tools read: CSV, JSON lines and ORC.
 
 The files hold every value exactly: NULL and empty text stay apart, white space, quotes and line ends
-stay inside their field, and instants keep their microseconds and name their offset.
+stay inside their field, and instants keep their microseconds and name their offset. Text formats are
+compressed with gzip, as they repeat column names and values in every row.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ INSTANT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # A quote inside a field is doubled. A NULL is an empty field, and empty text is a quoted one.
 CSV = {**INSTANT, "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "quoteAll": "false",
        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
-WRITE_OPTIONS = {"csv": CSV, "json": {**INSTANT, "ignoreNullFields": "false"}, "orc": {}}
+GZIP = {"compression": "gzip"}
+WRITE_OPTIONS = {"csv": {**CSV, **GZIP}, "json": {**INSTANT, **GZIP, "ignoreNullFields": "false"}, "orc": {}}
 # Spark's reader gives an empty field this value, to tell it from empty text; no text may equal it.
 NO_VALUE = "\ue000no value\ue000"
 READ_OPTIONS = {"csv": {**CSV, "nullValue": NO_VALUE, "emptyValue": "", "multiLine": "true", "enforceSchema": "false"}, "json": INSTANT, "orc": {}}
-ROWS_PER_FILE = 1_000_000  # a CSV file with line ends inside fields is read by one task
+ROWS_PER_FILE = 1_000_000  # a compressed file is read by one task
 
 
 def archived_columns(df: DataFrame, file_format: str) -> DataFrame:

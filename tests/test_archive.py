@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+import json
 from collections import Counter
 from datetime import date, datetime, timezone
 
@@ -26,6 +29,17 @@ def test_archives_give_back_every_value(spark, tmp_path, file_format):
     assert Counter(map(tuple, found)) == Counter((a, b, micros(t), month(t), True, 1.5) for a, b, t, *_ in [*rows, rows[0]])
 
 
+@pytest.mark.parametrize("file_format,rows_of", [("csv", csv.DictReader), ("json", lambda lines: map(json.loads, lines))])
+def test_text_archives_are_small_and_plain_tools_read_them(spark, tmp_path, file_format, rows_of):
+    df = spark.range(3000).selectExpr("cast(id AS string) AS a_column_with_a_long_name", "'the same words' AS b", "timestamp'2025-02-01 10:00:00Z' AS changed")
+    archive_by_month(df, "changed", str(tmp_path / "a"), file_format)
+    files = [*(tmp_path / "a" / "month=2025-02-01").glob("part-*")]
+    found = [r for f in files for r in rows_of(gzip.open(f, "rt", encoding="utf-8", newline=""))]
+    assert sorted(int(r["a_column_with_a_long_name"]) for r in found) == [*range(3000)]
+    assert {(r["b"], r["changed"]) for r in found} == {("the same words", "2025-02-01T10:00:00.000000Z")}
+    assert sum(f.stat().st_size for f in files) < 3000 * 20
+
+
 def test_the_script_creates_the_mapped_tables(spark):
     tables = spark.createDataFrame([("a", "s", 'T"1', True), ("b", "s", "b", None)], "src_tbl_nm string, trg_schema string, trg_tbl_nm string, isenabled boolean")
     columns = spark.createDataFrame(
