@@ -10,6 +10,7 @@ many passes there are, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,11 @@ def _has(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
+def _split(text: str) -> list[bytes]:
+    """The words of a text, with a full stop after every piece."""
+    return f"{text}.".encode().translate(LETTERS).replace(b".", b" . ").split()
+
+
 def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple]:
     """Count the phrases that ``known`` makes possible and ``before`` did not.
 
@@ -55,9 +61,8 @@ def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, be
     ``before``, single words are counted too, and all words together as a phrase of no words.
     Yields ``(words, phrases, counts, slots)``.
     """
-    parts = b".".join(text.encode() for text in texts).translate(LETTERS).replace(b".", b" . ").split()
     numbers = _Numbers({b".": 0})
-    ids = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
+    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(_split, texts))), np.int64)
     words = pa.array(numbers, pa.binary()).cast(pa.string())
     hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)
     slot = lambda hashed: (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
@@ -86,20 +91,27 @@ def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, be
             yield length, phrases, counts[low : low + SLICE], slot(hashed[starts])
 
 
+def chunks(part: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
+    """The texts of each language, so many at a time that they have about ``CHUNK`` characters."""
+    lengths = pc.utf8_length(part["text"]).to_numpy()
+    for lang in part["lang"].unique():
+        rows = np.flatnonzero(pc.equal(part["lang"], lang).to_numpy(zero_copy_only=False))
+        number = lengths[rows].cumsum(dtype=np.int64) // CHUNK
+        for some in np.split(rows, np.flatnonzero(np.diff(number)) + 1):
+            yield lang.as_py(), part["text"].take(pa.array(some)).to_pylist()
+
+
 def count_phrases(texts: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Exact number of occurrences of every phrase that became possible, over all ``lang, text`` rows."""
     shared = texts.sparkSession.sparkContext.broadcast((known, before))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for lang, rows in part.to_pandas().groupby("lang"):
-                seed = xxhash.xxh32_intdigest(lang)
-                chunk = rows["text"].str.len().cumsum() // CHUNK
-                for _, some in rows["text"].groupby(chunk):
-                    for words, phrases, counts, slots in count_chunk(some.tolist(), seed, longest, *shared.value):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases)), phrases,
-                             pa.array(counts, pa.int64()), pa.array(slots)], schema=ARROW_COUNTS)
+            for lang, some in chunks(part):
+                for words, phrases, counts, slots in count_chunk(some, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases)), phrases,
+                         pa.array(counts, pa.int64()), pa.array(slots)], schema=ARROW_COUNTS)
 
     return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(
         F.sum("f").alias("f"), F.first("slot").alias("slot"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from lakesync.llm.collocations import collocations
+from lakesync.llm.collocations import collocations, count_chunk
 
 SCHEMA = "text string, lang string, words int, phrase string, f string, score string"
 
@@ -68,5 +70,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert found["score"] == 1_000_000 * a * a // (l * r)
 
 
+def test_counting_does_not_hold_every_word_at_once():
+    texts = ["some words make one text " * 200] * 300
+    tracemalloc.start()
+    try:
+        _, _, total, _ = next(count_chunk(texts, 1, 2, np.zeros(1, np.uint64), None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total[0] == 300_000 and peak < 30 * 300_000
+
+
 def test_no_documents_give_no_collocations(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
