@@ -26,6 +26,17 @@ LONG_TEXT = 200_000
 SLICE = 2_000
 
 
+def _shown_bytes() -> dict[str, int]:
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+# Vocabulary files write bytes as printable characters: those that print stand for themselves, the
+# others follow from code point 256 on.
+SHOWN_BYTES = _shown_bytes()
+
+
 class ByteEncoder:
     """Token ids of whole texts, as the tokenizers library gives them for a vocabulary file."""
 
@@ -42,16 +53,12 @@ class ByteEncoder:
 def load_byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary file, giving the ids that file defines.
 
-    In such a file bytes are written as printable characters: those that print stand for
-    themselves, the others follow from code point 256 on. Ids grow in merge order.
+    Ids grow in merge order.
     """
     with open(vocabulary, encoding="utf-8") as f:
         model = json.load(f)
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in shown]
-    as_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
-    ranks = {bytes(as_byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+    ranks = {bytes(map(SHOWN_BYTES.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 

@@ -7,18 +7,24 @@ the packing costs little beside the tokenizer.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
+import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakesync.llm.common import read_table
+from lakesync.llm.packing import SHOWN_BYTES
 
 ID_BYTES = 4  # ids are kept as little-endian unsigned 32-bit numbers
 CACHE_BYTES = 128 << 20
@@ -27,28 +33,98 @@ Piece = tuple[int, int, int]  # document number, first token, tokens
 Window = tuple[int, tuple[Piece, ...]]  # tokens, pieces
 
 
+# Texts of these characters alone are in normal form C, and each of their letters has its own small letter.
+PLAIN = "\t\n\r -~\xa0-\u02ff\u0400-\u045f\u2010-\u2027"
+ALL_PLAIN = re.compile(f"[{PLAIN}]*+")
+LONGEST_WORD = 500  # the fast encoder's time grows with the square of a word's length
+# How such a vocabulary prepares a text: normal form, spaces, small letters, then these words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+
+
+def is_plain(text: str) -> bool:
+    """Whether a text has only plain characters and no special token, such as ``<|endoftext|>``."""
+    return "<|" not in text and ALL_PLAIN.fullmatch(text) is not None
+
+
+def plain_words() -> re.Pattern:
+    """``SPLIT`` for plain texts in small letters, with the letters first, as most words are of letters."""
+    plain = re.findall(f"[{PLAIN}]", "".join(map(chr, range(0x2028))))
+    small = sorted(set("".join(plain).lower()))
+    letters, digits = ("".join(c for c in small if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return re.compile(f"[{letters}]+|" + SPLIT.replace(r"\p{L}", letters).replace(r"\p{N}", digits))
+
+
+def load_word_bpe(vocabulary: str) -> tiktoken.Encoding | None:
+    """An encoder for words that each end in a space, or None if the file prepares texts in another way.
+
+    The file marks tokens that end a word with ``</w>``; here they end in the space.
+    """
+    with open(vocabulary, encoding="utf-8") as f:
+        config = json.load(f)
+    model, steps = config["model"], (config["normalizer"] or {}).get("normalizers", [])
+    patterns = [p.get("pattern") for p in (config["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    made = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if ([s["type"] for s in steps], patterns, model["end_of_word_suffix"]) != (NORMALIZERS, [{"Regex": SPLIT}, None], "</w>") or made != sorted(made):
+        return None
+    special = {t["content"] for t in config["added_tokens"]}
+    ranks = {}
+    for token, number in model["vocab"].items():
+        if token not in special:
+            word = token.removesuffix("</w>")
+            ranks[bytes(map(SHOWN_BYTES.__getitem__, word)) + b" " * (word != token)] = number
+    return tiktoken.Encoding("word_bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
+class KnownIds(dict):
+    """Ids by text, as bytes; the ids of a missing word are found when it is first asked for."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+        self.encode_word, self.held = encode_word, 0
+
+    def __missing__(self, word: str) -> bytes:
+        return self.keep(word, self.encode_word(word))
+
+    def keep(self, text: str, ids: list[int]) -> bytes:
+        self[text] = found = array("I", ids).tobytes()
+        self.held += len(text) + len(found) + 150
+        return found
+
+
 class SpacedTokenizer:
     """Token ids of whole texts, for vocabularies that drop white space.
 
-    No token of such a vocabulary reaches over a space, so a text's ids are those of its parts
-    between spaces, and each frequent part is encoded once. What is kept of them is bounded.
+    Plain texts are split into words here, and new words go through a fast encoder. For all others,
+    no token of such a vocabulary reaches over a space, so a text's ids are those of its parts between
+    spaces. Each frequent word or part is encoded once. What is kept of them is bounded.
     """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        self.tokenizer, self.known, self.held = Tokenizer.from_file(vocabulary), {}, 0
+        self.vocabulary, self.fast, self.words = vocabulary, load_word_bpe(vocabulary), plain_words()
+        self.known = KnownIds(self._encode_word)
+
+    @cached_property
+    def exact(self) -> Tokenizer:
+        return Tokenizer.from_file(self.vocabulary)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole of it."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
-        new = [part for part in set().union(*split) if part not in self.known]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = ids = array("I", found.ids).tobytes()
-            self.held += len(part) + len(ids) + 150
+        if self.known.held > CACHE_BYTES:
+            self.known = KnownIds(self._encode_word)
+        plain = [self.fast is not None and is_plain(text) for text in texts]
+        split = [self.words.findall(text.lower()) if simple else text.replace("\n", " ").split(" ") for text, simple in zip(texts, plain)]
+        new = [part for part in set().union(*(parts for parts, simple in zip(split, plain) if not simple)) if part not in self.known]
+        if new:
+            for part, found in zip(new, self.exact.encode_batch_fast(new, add_special_tokens=False)):
+                self.known.keep(part, found.ids)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
+    def _encode_word(self, word: str) -> list[int]:
+        if len(word) > LONGEST_WORD:
+            return self.exact.encode(word, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(f"{word} ")
+
 
 def difference(pieces: list[Piece], windows: int) -> list[Window]:
     """Spread pieces over ``windows`` windows of nearly equal size.

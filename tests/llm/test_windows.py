@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakesync.llm.windows import SpacedTokenizer, difference, full_windows, level, pack_windows, spaced_vocabulary
+from lakesync.llm.windows import SpacedTokenizer, difference, full_windows, is_plain, level, pack_windows, spaced_vocabulary
 
 SCHEMA = "doc_id long, text string, length string, offset string"
 
@@ -75,5 +75,18 @@ def test_frequent_parts_are_forgotten_without_harm(monkeypatch):
     assert tokenizer.encode(["one two", "one"])[1] == tokenizer.encode(["one"])[0]
 
 
+def test_plain_texts_skip_the_slow_encoder_and_get_the_same_ids():
+    """Made-up texts of every plain character and of pieces of the vocabulary's own tokens."""
+    r = random.Random(5)
+    exact, tokenizer = Tokenizer.from_file(spaced_vocabulary()), SpacedTokenizer(spaced_vocabulary())
+    signs = [c for c in map(chr, range(0x2028)) if is_plain(c)]
+    tokens = [t.removesuffix("</w>") for t in exact.get_vocab() if t.isascii() and "|" not in t]
+    texts = ["".join(signs), " ".join(signs), "İstanbul Ⱥ ǅ ŉ", "", " \n"]
+    texts += ["".join(r.choice(signs) for _ in range(200)).replace("<|", "<") for _ in range(300)]
+    texts += [" ".join(r.choice(tokens) + r.choice(tokens)[:3] + r.choice(tokens) for _ in range(200)) for _ in range(300)]
+    ids = [np.array(exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert tokenizer.encode(texts) == ids and "exact" not in vars(tokenizer)
+
+
 def test_no_documents_give_no_windows(spark):
     assert pack_windows(spark.createDataFrame([], SCHEMA), spaced_vocabulary()).count() == 0
