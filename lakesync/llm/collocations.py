@@ -5,6 +5,10 @@ then counts exactly these and their negative border, the phrases of which only a
 were proposed. Where a border phrase turns out frequent, longer ones may have been missed, so
 further passes count what became possible, until nothing new is frequent. The sample decides how
 many passes there are, never the result.
+
+These passes tell phrases apart by 64-bit hashes, as nearly all phrases of the border are rare and
+their texts need not be moved. Equal hashes can only make a phrase look more frequent than it is.
+A last pass counts the phrases that look frequent by their texts, and these counts are exact.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm.common import read_table
-from lakesync.session import staged
+from lakesync.session import short_lived_shuffles, staged
 
 # Frequent phrases reach the tasks as a bit set of their hashes, 8 MB however many they are. Two
 # phrases with the same bit only make a pass count more than it has to.
@@ -33,8 +37,10 @@ MARKS = b",;:!?\n\x0b\x0c\r"
 _FROM = bytes(range(65, 91)) + MARKS + b"\t"
 LETTERS = bytes.maketrans(_FROM, bytes(range(97, 123)) + b"." * len(MARKS) + b" ")
 
-COUNTS = "lang string, words int, phrase string, f long, slot long"
-ARROW_COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64()), ("slot", pa.int64())])
+COUNTS = "lang string, words int, phrase string, f long"
+ARROW_COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
+HASHES = "words int, hash long, f long"
+ARROW_HASHES = pa.schema([("words", pa.int32()), ("hash", pa.int64()), ("f", pa.int64())])
 
 
 class _Numbers(dict):
@@ -45,7 +51,8 @@ class _Numbers(dict):
         return number
 
 
-def _has(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
@@ -54,41 +61,66 @@ def _split(text: str) -> list[bytes]:
     return f"{text}.".encode().translate(LETTERS).replace(b".", b" . ").split()
 
 
-def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple]:
-    """Count the phrases that ``known`` makes possible and ``before`` did not.
+def _numbered(texts: list[str], seed: int) -> tuple[np.ndarray, _Numbers, np.ndarray]:
+    """All words of the texts as numbers, the number of each word, and the hash of each number."""
+    numbers = _Numbers({b".": 0})
+    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(_split, texts))), np.int64)
+    return ids, numbers, np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)
+
+
+def _longer(hashed: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of phrases, from those of the phrases without their last word and of that word."""
+    return (hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ last) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def hash_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple]:
+    """Count the phrases that ``known`` makes possible and ``before`` did not, by their hashes.
 
     A phrase is possible when both phrases that lack one of its end words are known. Without
-    ``before``, single words are counted too, and all words together as a phrase of no words.
-    Yields ``(words, phrases, counts, slots)``.
+    ``before``, single words are counted too. Yields ``(words, hashes, counts)``.
     """
-    numbers = _Numbers({b".": 0})
-    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(_split, texts))), np.int64)
-    words = pa.array(numbers, pa.binary()).cast(pa.string())
-    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)
-    slot = lambda hashed: (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    ids, _, hashes = _numbered(texts, seed)
     if before is None:
-        counts = np.bincount(ids, minlength=len(words))[1:]
-        yield 0, pa.array([""]), counts.sum(keepdims=True), np.zeros(1, np.int64)
-        yield 1, words[1:], counts, slot(hashes[1:])
-    hashed, whole = hashes[ids], ids > 0
+        yield 1, hashes[1:], np.bincount(ids, minlength=len(hashes))[1:]
+    all_hashes = hashed = hashes[ids]
+    whole = ids > 0
     for length in range(2, longest + 1):
-        ends = slot(hashed)
-        possible = lambda bits: _has(bits, ends)[:-1] & _has(bits, ends)[1:]
+        ends = _has(known, hashed)
         whole = whole[:-1] & (ids[length - 1 :] > 0)
-        chosen = whole & possible(known)
+        chosen = whole & ends[:-1] & ends[1:]
+        if before is not None and chosen.any():
+            ends = _has(before, hashed)
+            chosen &= ~(ends[:-1] & ends[1:])
+        hashed = _longer(hashed, all_hashes[length - 1 :])
+        yield length, *np.unique(hashed[chosen], return_counts=True)
+
+
+def count_chunk(texts: list[str], seed: int, longest: int, known: np.ndarray, before: np.ndarray | None = None) -> Iterator[tuple]:
+    """Count the words and phrases that ``known`` has and ``before`` had not, and all words together as a phrase of no words.
+
+    Yields ``(words, phrases, counts, hashes)``.
+    """
+    ids, numbers, hashes = _numbered(texts, seed)
+    yield 0, pa.array([""]), np.array([np.count_nonzero(ids)]), np.zeros(1, np.uint64)
+    words = pa.array(numbers, pa.binary()).cast(pa.string())
+    all_hashes = hashed = hashes[ids]
+    whole = ids > 0
+    for length in range(1, longest + 1):
+        if length > 1:
+            whole = whole[:-1] & (ids[length - 1 :] > 0)
+            hashed = _longer(hashed, all_hashes[length - 1 :])
+        chosen = whole & _has(known, hashed)
         if before is not None:
-            chosen &= ~possible(before)
-        # The hash of a phrase follows from that of the phrase without its last word.
-        hashed = (hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[ids[length - 1 :]]) * np.uint64(0xD6E8FEB86659FD93)
+            chosen &= ~_has(before, hashed)
         at = np.flatnonzero(chosen)
-        codes = ids[at]
-        for i in range(1, length):
+        codes = np.zeros(len(at), np.int64)
+        for i in range(length):
             _, first, codes, counts = np.unique(
                 codes * len(words) + ids[at + i], return_index=True, return_inverse=True, return_counts=True)
-        for low in range(0, len(at) and len(first), SLICE):
+        for low in range(0, len(first), SLICE):
             starts = at[first[low : low + SLICE]]
             phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts + i])) for i in range(length)), " ")
-            yield length, phrases, counts[low : low + SLICE], slot(hashed[starts])
+            yield length, phrases, counts[low : low + SLICE], hashed[starts]
 
 
 def chunks(part: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
@@ -101,47 +133,71 @@ def chunks(part: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
             yield lang.as_py(), part["text"].take(pa.array(some)).to_pylist()
 
 
-def count_phrases(texts: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact number of occurrences of every phrase that became possible, over all ``lang, text`` rows."""
+def count_hashes(texts: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
+    """Number of occurrences of every phrase that became possible, by hash, over all ``lang, text`` rows."""
     shared = texts.sparkSession.sparkContext.broadcast((known, before))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for lang, some in chunks(part):
-                for words, phrases, counts, slots in count_chunk(some, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+                for words, hashes, counts in hash_chunk(some, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(pa.scalar(words, pa.int32()), len(hashes)), pa.array(hashes.view(np.int64)),
+                         pa.array(counts, pa.int64())], schema=ARROW_HASHES)
+
+    return texts.mapInArrow(count, HASHES).groupBy("words", "hash").agg(F.sum("f").alias("f"))
+
+
+def count_phrases(texts: DataFrame, longest: int, known: np.ndarray) -> DataFrame:
+    """Exact number of occurrences of every phrase that is known, over all ``lang, text`` rows."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for lang, some in chunks(part):
+                for words, phrases, counts, _ in count_chunk(some, xxhash.xxh32_intdigest(lang), longest, shared.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases)), phrases,
-                         pa.array(counts, pa.int64()), pa.array(slots)], schema=ARROW_COUNTS)
+                         pa.array(counts, pa.int64())], schema=ARROW_COUNTS)
 
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(
-        F.sum("f").alias("f"), F.first("slot").alias("slot"))
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
 
 
-def _with(known: np.ndarray, frequent: DataFrame) -> np.ndarray:
-    """``known`` and the bits of more phrases. They are put together on Spark, so the driver gets one bit set."""
-    bits = frequent.where("words > 0").groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits")).toArrow()
-    more = known.copy()
-    at = bits["at"].to_numpy()
-    more[at] |= bits["bits"].to_numpy().view(np.uint64)
-    return more
+def _bits(frequent: DataFrame, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of all phrases and of those that can be part of a longer one. They are put together on
+    Spark, so the driver gets two bit sets."""
+    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS)
+    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    rows = frequent.withColumn("slot", slot).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("words") < longest, bit).otherwise(F.lit(0))).alias("parts")).toArrow()
+    both = np.zeros((2, 1 << (SLOT_BITS - 6)), np.uint64)
+    for bits, name in zip(both, ("all", "parts")):
+        bits[rows["at"].to_numpy()] = rows[name].to_numpy().view(np.uint64)
+    return both[0], both[1]
 
 
-def frequent_phrases(texts: DataFrame, min_count: int, longest: int, proposed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """All phrases of up to ``longest`` words that occur ``min_count`` times, with exact counts.
+def frequent_bits(texts: DataFrame, min_count: int, longest: int, proposed: np.ndarray) -> np.ndarray:
+    """The bits of all phrases of up to ``longest`` words that occur ``min_count`` times.
 
     ``proposed`` has the bits of phrases that may be frequent. Each pass counts phrases once
-    possible; the search is closed when a pass finds no frequent phrase without a bit. Also returns
-    the bits of all frequent phrases found.
+    possible; the search is closed when a pass finds no frequent phrase that makes longer ones possible.
     """
-    found, known, before = None, proposed, None
+    found, known, before = np.zeros_like(proposed), proposed, None
     while True:
-        counted = count_phrases(texts, longest, known, before)
-        new = staged(counted.where((F.col("f") >= min_count) | (F.col("words") == 0)), "phrases")
-        found = new if found is None else found.unionByName(new)
-        before, known = known, _with(known, new)
+        with short_lived_shuffles(texts.sparkSession):
+            new, parts = _bits(count_hashes(texts, longest, known, before).where(F.col("f") >= min_count), longest)
+        found |= new
+        before, known = known, known | parts
         if np.array_equal(before, known):
-            return found, known
+            return found
+
+
+def frequent_phrases(texts: DataFrame, min_count: int, longest: int, proposed: np.ndarray) -> DataFrame:
+    """All phrases of up to ``longest`` words that occur ``min_count`` times, with exact counts."""
+    known = frequent_bits(texts, min_count, longest, proposed)
+    with short_lived_shuffles(texts.sparkSession):
+        counted = count_phrases(texts, longest, known)
+        return staged(counted.where((F.col("f") >= min_count) | (F.col("words") == 0)), "phrases")
 
 
 def _slice(first: Column, words: Column) -> Column:
@@ -195,8 +251,8 @@ def collocations(docs: DataFrame, min_count: int = 10, longest: int = 3, top: in
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     nothing = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
     some = staged(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0), "sample")
-    _, proposed = frequent_phrases(some, max(2, min_count // sample), longest, nothing)
-    found, _ = frequent_phrases(texts, min_count, longest, proposed)
+    proposed = frequent_bits(some, max(2, min_count // sample), longest, nothing)
+    found = frequent_phrases(texts, min_count, longest, proposed)
     scored = staged(best_cuts(found), "collocations")
     totals = found.where("words = 0").select("lang", F.col("f").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

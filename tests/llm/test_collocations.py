@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lakesync.llm import collocations as module
 from lakesync.llm.collocations import collocations, count_chunk
 
 SCHEMA = "text string, lang string, words int, phrase string, f string, score string"
@@ -81,5 +82,14 @@ def test_counting_does_not_hold_every_word_at_once():
     assert total[0] == 300_000 and peak < 30 * 300_000
 
 
+def test_phrases_of_the_longest_kind_need_no_further_pass(spark, monkeypatch):
+    """Words, pairs and triples take a pass each when nothing is proposed; triples make nothing else possible."""
+    passes, count = [], module.count_hashes
+    monkeypatch.setattr(module, "count_hashes", lambda *args: passes.append(1) or count(*args))
+    texts = spark.createDataFrame([("en", "one two three")] * 10, "lang string, text string")
+    found = module.frequent_phrases(texts, 10, 3, np.zeros(1 << (module.SLOT_BITS - 6), np.uint64))
+    assert found.where("words > 0").count() == 6 and len(passes) == 3
+
+
 def test_no_documents_give_no_collocations(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
